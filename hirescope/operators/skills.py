@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from ..functions.skills import skill_items
 
-SOURCE_ORDER = F.when(F.col("source") == "india", F.lit(0)).otherwise(F.lit(1))
+
+
+def source_order() -> Column:
+    """India rows sort before global rows."""
+    return F.when(F.col("source") == "india", F.lit(0)).otherwise(F.lit(1))
 
 
 def explode_skills(df: DataFrame, skills_col: str = "skills", keep: Sequence[str] = ()) -> DataFrame:
@@ -41,7 +45,7 @@ def top_skills(jobs: DataFrame, n: int = 20) -> DataFrame:
     """
     items = explode_skills(jobs, keep=("source", "posting_id")).select(
         "skill",
-        F.struct(SOURCE_ORDER.alias("s"), F.col("posting_id").alias("p"), F.col("pos").alias("i")).alias("seen"),
+        F.struct(source_order().alias("s"), F.col("posting_id").alias("p"), F.col("pos").alias("i")).alias("seen"),
     )
     freq = items.groupBy("skill").agg(
         F.count(F.lit(1)).alias("occurrences"), F.min("seen").alias("first_seen")
