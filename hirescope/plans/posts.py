@@ -257,3 +257,23 @@ def topic_terms(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
 def posts_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scored posts written as a table and read back."""
     return write_parquet(scored_posts(spark, base_dir), new_work_path(spark, "posts"))
+
+
+def topic_clusters(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 42) -> DataFrame:
+    """Topic (0 .. k-1) of every organic post from k-means on its TF-IDF vector.
+
+    The vocabulary (at most 500 terms with their IDF) is the only thing taken to
+    the driver; vectors are built in the JVM by a fixed-vocabulary
+    ``CountVectorizerModel``, scaled by IDF and L2-normalised, then clustered by
+    MLlib k-means.  Posts without text get a NULL topic.
+    """
+    from ..operators.topics import fit_topics
+
+    if not 2 <= k <= 8:
+        raise ValueError("k must be between 2 and 8")
+    posts = _posts(spark, base_dir, stored_order=True).where(is_organic())
+    docs = posts.select(
+        F.col(ORDER_COL).alias("doc_key"), "id_str", "clean_text",
+        text.terms_with_bigrams("clean_text").alias("terms"),
+    )
+    return fit_topics(docs, k, seed).select("id_str", "topic")
