@@ -76,13 +76,13 @@ def exact_split(df: DataFrame, key_cols: Sequence[str], test_fraction: float = 0
     """Add ``split`` = 'test' for exactly ceil(fraction x n) seeded-random rows, else 'train'."""
     hashed = df.withColumn("_h", row_hash(key_cols, seed))
     n = hashed.count()
-    t = test_size(n, test_fraction)
+    t = holdout_size(n, test_fraction)
     cut = _threshold_rows(hashed, key_cols, {0: t}, None)
     flag = _test_flag(key_cols, cut[0]) if 0 in cut else F.lit(False)
     return hashed.withColumn(split_col, F.when(flag, F.lit("test")).otherwise(F.lit("train"))).drop("_h")
 
 
-def test_size(n: int, test_fraction: float) -> int:
+def holdout_size(n: int, test_fraction: float) -> int:
     """ceil(fraction x n), computed exactly (0.2 x 15 is 3, not 3.0000000000000004)."""
     return math.ceil(Fraction(str(test_fraction)) * n)
 
@@ -107,7 +107,7 @@ def stratified_split(df: DataFrame, key_cols: Sequence[str], strata_col: str, te
     hashed = df.withColumn("_h", row_hash(key_cols, seed))
     sizes = {r[strata_col]: r["count"] for r in hashed.groupBy(strata_col).count().collect()}
     n = sum(sizes.values())
-    t = test_size(n, test_fraction)
+    t = holdout_size(n, test_fraction)
     quotas = largest_remainder(t, sizes)
     cut = _threshold_rows(hashed, key_cols, quotas, strata_col)
     flag = F.lit(False)
