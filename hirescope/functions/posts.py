@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 SENTIMENTS = ("Positif", "Negatif", "Netral")
 
-# Lower-cased runs of two or more Unicode letters, digits or underscores.
-TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
+# Word tokens are lower-cased maximal runs of Unicode letters, digits or
+# underscores, two or more characters long.  Splitting on the complement is
+# the same tokenisation and several times faster than extracting the runs.
+NON_WORD_PATTERN = r"[^\p{L}\p{N}_]+"
 
 
 def engagement_score(likes="favorite_count", reposts="retweet_count", replies="reply_count") -> Column:
@@ -30,7 +32,7 @@ def is_promo() -> Column:
 def tokens(c: Column | str) -> Column:
     """Word tokens of a text: lower-cased runs of two or more word characters."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_extract_all(F.lower(col), F.lit(TOKEN_PATTERN), 0)
+    return F.filter(F.split(F.lower(col), NON_WORD_PATTERN, -1), lambda w: F.length(w) >= 2)
 
 
 def short_text(c: Column | str, n: int = 100) -> Column:

@@ -11,6 +11,7 @@ profile table, which is broadcast back (its size is bounded by k).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,26 +48,37 @@ class KMeansFit:
 
 
 def weighted_points(features: DataFrame, features_col: str = "features") -> DataFrame:
-    """Distinct feature vectors with their multiplicity as a weight."""
-    return features.groupBy(features_col).agg(F.count(F.lit(1)).cast("double").alias("weight")).select(
-        array_to_vector(features_col).alias("vec"), "weight"
-    )
+    """Distinct feature vectors with their multiplicity as a weight.
+
+    Sorted by vector, so that a seeded fit sees the same point order on every
+    run whatever the shuffle order was.
+    """
+    counts = features.groupBy(features_col).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    return counts.orderBy(features_col).select(array_to_vector(features_col).alias("vec"), "weight")
 
 
 def fit_kmeans(features: DataFrame, k: int = 4, starts: int = 10, max_iter: int = 300,
-               seed: int = 42, features_col: str = "features", points: DataFrame | None = None) -> KMeansFit:
-    """Best of ``starts`` seeded k-means fits by inertia (k-means|| seeding)."""
+               seed: int = 42, features_col: str = "features", points: DataFrame | None = None,
+               parallel_starts: int = 10) -> KMeansFit:
+    """Best of ``starts`` seeded k-means fits by inertia (k-means|| seeding).
+
+    The starts are independent Spark jobs over the same checkpointed points,
+    submitted from a few driver threads so that they share the cluster instead
+    of queueing one after another.  The winner is chosen by inertia, ties by
+    start order, so the result does not depend on which start finishes first.
+    """
     if points is None:
         points = cut_lineage(weighted_points(features, features_col))
-    best = None
-    for i in range(starts):
+
+    def one(i: int) -> KMeansFit:
         km = KMeans(k=k, maxIter=max_iter, tol=0.0, seed=seed + i, featuresCol="vec",
                     weightCol="weight", initMode="k-means||")
         model = km.fit(points)
-        cost = float(model.summary.trainingCost)
-        if best is None or cost < best.inertia:
-            best = KMeansFit(model, cost, seed + i)
-    return best
+        return KMeansFit(model, float(model.summary.trainingCost), seed + i)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_starts, starts))) as pool:
+        fits = list(pool.map(one, range(starts)))
+    return min(fits, key=lambda f: (f.inertia, f.seed))
 
 
 def assign_clusters(df: DataFrame, fit: KMeansFit, features_col: str = "features",

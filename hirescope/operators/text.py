@@ -49,27 +49,39 @@ def grouped_word_weights(groups: DataFrame, stop_words: DataFrame, n: int = 200)
     return ranked.select("word_group", "word", "count", (F.col("count") / top).alias("weight"))
 
 
-def terms_with_bigrams(c: Column | str) -> Column:
-    """Tokens followed by bigrams (adjacent tokens joined by one space)."""
-    toks = tokens(c)
-    nxt = F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0)))
-    bigrams = F.transform(nxt, lambda t, i: F.concat(F.element_at(toks, i + 1), F.lit(" "), t))
-    return F.concat(toks, bigrams)
+def with_terms(df: DataFrame, text_col: str, out_col: str = "terms") -> DataFrame:
+    """Add ``out_col``: the text's tokens followed by its bigrams.
+
+    Bigrams join adjacent tokens with one space; they are built by zipping the
+    token array with itself shifted by one, so no lambda reads the array by
+    index (which would re-run the tokenizer per element once Catalyst inlines
+    the token column).
+    """
+    toks = df.withColumn("_toks", tokens(text_col))
+    t = F.col("_toks")
+    m = F.greatest(F.size(t) - 1, F.lit(0))
+    bigrams = F.zip_with(F.slice(t, 1, m), F.slice(t, 2, m), lambda a, b: F.concat(a, F.lit(" "), b))
+    return toks.withColumn(out_col, F.concat(t, bigrams)).drop("_toks")
 
 
-def tfidf_vocabulary(docs: DataFrame, max_features: int = 500, min_df: int = 3,
-                     max_df_ratio: float = 0.25) -> tuple[DataFrame, DataFrame, Column]:
+def tfidf_vocabulary(docs: DataFrame, text_col: str = "clean_text", max_features: int = 500, min_df: int = 3,
+                     max_df_ratio: float = 0.25, carry=()) -> tuple[DataFrame, DataFrame, Column]:
     """Term counts per document and the kept vocabulary with document frequency.
 
-    ``docs`` holds ``doc_key`` and ``terms`` (an array).  Returns ``(tf, vocab,
-    n)`` where ``tf`` is (doc_key, term, tf), ``vocab`` is (term, df, idf) with at
+    ``docs`` holds ``doc_key`` and the text, plus any columns named in ``carry``
+    (functionally dependent on ``doc_key``).  Returns ``(tf, vocab, n)``
+    where ``tf`` is (doc_key, carry..., term, tf), ``vocab`` is (term, df, idf) with at
     most ``max_features`` rows (the most frequent terms overall among those with
     ``min_df <= df <= max_df_ratio * n``, ties by term), and ``n`` is the document
     count as a scalar column.
     """
     n = docs.select(F.count(F.lit(1)).alias("n")).scalar()
-    exploded = docs.select("doc_key", F.explode("terms").alias("term"))
-    tf = exploded.groupBy("doc_key", "term").agg(F.count(F.lit(1)).alias("tf"))
+    # One shuffle of the raw text on the document key: tokenising runs spread
+    # over all tasks, and the per-document term counts and norms reuse this
+    # partitioning instead of shuffling again.
+    by_doc = docs.select("doc_key", *carry, text_col).repartition("doc_key")
+    exploded = with_terms(by_doc, text_col).select("doc_key", *carry, F.explode("terms").alias("term"))
+    tf = exploded.groupBy("doc_key", *carry, "term").agg(F.count(F.lit(1)).alias("tf"))
     stats = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
     kept = stats.where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df_ratio) * n))
     vocab = kept.orderBy(F.desc("total"), F.asc("term")).limit(max_features)
@@ -78,14 +90,14 @@ def tfidf_vocabulary(docs: DataFrame, max_features: int = 500, min_df: int = 3,
     return tf, vocab, n
 
 
-def tfidf_long(tf: DataFrame, vocab: DataFrame) -> DataFrame:
+def tfidf_long(tf: DataFrame, vocab: DataFrame, carry=()) -> DataFrame:
     """L2-normalised TF-IDF weights as a long table (doc_key, term, weight).
 
     The vocabulary is capped by ``limit``, so broadcasting it is safe at any
     scale; the per-document norm is a window on ``doc_key``.
     """
     weighted = tf.join(F.broadcast(vocab), "term").select(
-        "doc_key", "term", (F.col("tf") * F.col("idf")).alias("w")
+        "doc_key", *carry, "term", (F.col("tf") * F.col("idf")).alias("w")
     )
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc_key")))
-    return weighted.select("doc_key", "term", (F.col("w") / norm).alias("weight"))
+    return weighted.select("doc_key", *carry, "term", (F.col("w") / norm).alias("weight"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .text import tfidf_vocabulary
+from .text import tfidf_vocabulary, with_terms
 
 
 def tfidf_vectors(docs: DataFrame, vocab_rows: list, terms_col: str = "terms") -> DataFrame:
@@ -22,9 +22,10 @@ def tfidf_vectors(docs: DataFrame, vocab_rows: list, terms_col: str = "terms") -
 
 
 def fit_topics(docs: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 100) -> DataFrame:
-    """Add ``topic`` to ``docs`` (doc_key, clean_text, terms); NULL where the text is NULL."""
+    """Add ``topic`` to ``docs`` (doc_key, id_str, clean_text); NULL where the text is NULL."""
+    docs = with_terms(docs.repartition("doc_key"), "clean_text")
     with_text = docs.where(F.col("clean_text").isNotNull())
-    _, vocab, _ = tfidf_vocabulary(with_text.select("doc_key", "terms"))
+    _, vocab, _ = tfidf_vocabulary(with_text.select("doc_key", "clean_text"))
     vocab_rows = vocab.orderBy(F.desc("df"), "term").collect()
     vectors = cut_lineage(tfidf_vectors(with_text.select("doc_key", "terms"), vocab_rows))
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="tfidf", predictionCol="topic")

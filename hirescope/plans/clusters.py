@@ -93,10 +93,8 @@ def jobs_scatter_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, base_dir: str, k: int = 4, starts: int = 10):
-    matrix = cut_lineage(job_feature_matrix(spark, base_dir).join(
-        clustering_rows(spark, base_dir).select(*KEY, "job_title", "skills", "salary_num", "experience_required"),
-        list(KEY),
-    ))
+    jobs = cut_lineage(jobs_table(spark, base_dir))
+    matrix = cut_lineage(feat.job_feature_matrix(jobs))
     fit = cl.fit_kmeans(matrix, k=k, starts=starts)
     return matrix, fit
 
@@ -111,7 +109,8 @@ def kmeans_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def k_sweep(spark: SparkSession, base_dir: str, ks=range(2, 11), starts: int = 10) -> DataFrame:
     """Inertia and silhouette for each k, flagging silhouette above 0.25."""
-    matrix = cut_lineage(job_feature_matrix(spark, base_dir))
+    jobs = cut_lineage(jobs_table(spark, base_dir))
+    matrix = cut_lineage(feat.job_feature_matrix(jobs).select(*KEY, "features"))
     points = cut_lineage(cl.weighted_points(matrix))
     rows = []
     for k in ks:
@@ -124,7 +123,8 @@ def k_sweep(spark: SparkSession, base_dir: str, ks=range(2, 11), starts: int = 1
 
 def pca_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each clusterable job on the first two principal components of its features."""
-    matrix = cut_lineage(job_feature_matrix(spark, base_dir))
+    jobs = cut_lineage(jobs_table(spark, base_dir))
+    matrix = cut_lineage(feat.job_feature_matrix(jobs).select(*KEY, "features"))
     proj = cl.fit_pca(matrix, 2)
     return cl.project(matrix, proj).select(*KEY, "pca1", "pca2")
 

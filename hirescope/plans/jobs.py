@@ -16,7 +16,7 @@ from ..functions.titles import experience_band, title_category as title_category
 from ..functions.titles import title_level, title_years
 from ..operators import cleaning, profiling, skills as skill_ops
 from ..operators.io import write_parquet
-from ..session import new_work_path
+from ..session import new_work_path, spread
 from ..sources import tables
 
 
@@ -25,8 +25,14 @@ def _feeds(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def jobs_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The merged jobs table of both feeds (see ``cleaning.jobs_from_feeds``)."""
+    """The merged jobs table of both feeds (see ``cleaning.jobs_from_feeds``).
+
+    The feeds are spread over the cluster's cores before the per-row parsing
+    when the files come in fewer pieces than there are cores.
+    """
     india, global_ = _feeds(spark, base_dir)
+    india = spread(india.select("posting_id", "title", "skills", "salary"))
+    global_ = spread(global_.select("posting_id", "job_title", "skills", "skill_count", "description"))
     return cleaning.jobs_from_feeds(india, global_)
 
 

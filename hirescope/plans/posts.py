@@ -212,20 +212,16 @@ def word_cloud_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- TF-IDF and topics --------------------------------------------------------
 
 def topic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Organic posts with text: one document per stored row, keyed by position."""
-    posts = _posts(spark, base_dir, stored_order=True).where(is_organic() & F.col("clean_text").isNotNull())
-    return posts.select(
-        F.col(ORDER_COL).alias("doc_key"), "id_str", text.terms_with_bigrams("clean_text").alias("terms")
-    )
+    """Organic posts with text: one document per stored row, keyed by stored position."""
+    posts = tables.with_row_key(_posts(spark, base_dir)).where(is_organic() & F.col("clean_text").isNotNull())
+    return posts.select(F.col(tables.ROW_KEY_COL).alias("doc_key"), "id_str", "clean_text")
 
 
 def tfidf_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """TF-IDF weights of organic posts over the 500 most frequent kept terms."""
     docs = topic_documents(spark, base_dir)
-    tf, vocab, _ = text.tfidf_vocabulary(docs)
-    weights = text.tfidf_long(tf, vocab)
-    ids = docs.select("doc_key", "id_str")
-    return weights.join(ids, "doc_key").select("id_str", "term", "weight")
+    tf, vocab, _ = text.tfidf_vocabulary(docs, carry=("id_str",))
+    return text.tfidf_long(tf, vocab, carry=("id_str",)).select("id_str", "term", "weight")
 
 
 def stand_in_topic(id_col: str = "id_str") -> F.Column:
@@ -244,9 +240,9 @@ def topic_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_terms(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The ten heaviest centroid terms per topic, under the id-modulo-4 topics."""
-    docs = topic_documents(spark, base_dir).select("doc_key", stand_in_topic().alias("topic"))
-    tf, vocab, _ = text.tfidf_vocabulary(topic_documents(spark, base_dir))
-    weights = text.tfidf_long(tf, vocab).join(docs, "doc_key")
+    docs = topic_documents(spark, base_dir).withColumn("topic", stand_in_topic())
+    tf, vocab, _ = text.tfidf_vocabulary(docs, carry=("topic",))
+    weights = text.tfidf_long(tf, vocab, carry=("topic",))
     sizes = docs.groupBy("topic").agg(F.count(F.lit(1)).alias("docs"))
     sums = weights.groupBy("topic", "term").agg(F.sum("weight").alias("w"))
     centroid = sums.join(sizes, "topic").select("topic", "term", (F.col("w") / F.col("docs")).alias("weight"))
@@ -271,9 +267,6 @@ def topic_clusters(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 4
 
     if not 2 <= k <= 8:
         raise ValueError("k must be between 2 and 8")
-    posts = _posts(spark, base_dir, stored_order=True).where(is_organic())
-    docs = posts.select(
-        F.col(ORDER_COL).alias("doc_key"), "id_str", "clean_text",
-        text.terms_with_bigrams("clean_text").alias("terms"),
-    )
+    posts = tables.with_row_key(_posts(spark, base_dir)).where(is_organic())
+    docs = posts.select(F.col(tables.ROW_KEY_COL).alias("doc_key"), "id_str", "clean_text")
     return fit_topics(docs, k, seed).select("id_str", "topic")

@@ -39,11 +39,29 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark) + "/rdd")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared folder and read it back.
 
-    A reliable checkpoint survives the loss of any executor, unlike a cache or a
-    local checkpoint, so iterative fits never recompute the whole input plan.
+    The written table survives the loss of any executor, unlike a cache or a
+    local checkpoint, so iterative fits never recompute the input plan; unlike
+    an eager RDD checkpoint it computes the input once, and the read-back
+    carries exact size statistics for the planner.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer tasks.
+
+    A table stored as one large row group is read by a single task; per-row
+    work that is heavy (regular expressions, tokenising long texts) then runs
+    on one core.  When the input already has at least as many partitions as
+    the cluster has cores, as a large table does, this is a no-op and adds no
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

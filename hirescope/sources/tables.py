@@ -96,6 +96,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str, stored_order: bool
     return df
 
 
+ROW_KEY_COL = "_row_key"
+
+
+def with_row_key(df: DataFrame) -> DataFrame:
+    """Add ``_row_key``, a compact unique key of each stored row.
+
+    It pairs a 64-bit hash of the file path with the row's index in that file:
+    two longs are far cheaper to shuffle and group by than the path itself.
+    """
+    return df.withColumn(
+        ROW_KEY_COL,
+        F.struct(F.xxhash64(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.row_index").alias("row")),
+    )
+
+
 def with_stored_order(df: DataFrame) -> DataFrame:
     """Add ``_stored_order`` from the scan's file metadata (file path, row index)."""
     return df.withColumn(
