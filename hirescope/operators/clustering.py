@@ -57,28 +57,40 @@ def weighted_points(features: DataFrame, features_col: str = "features") -> Data
     return counts.orderBy(features_col).select(array_to_vector(features_col).alias("vec"), "weight")
 
 
-def fit_kmeans(features: DataFrame, k: int = 4, starts: int = 10, max_iter: int = 300,
-               seed: int = 42, features_col: str = "features", points: DataFrame | None = None,
-               parallel_starts: int = 10) -> KMeansFit:
-    """Best of ``starts`` seeded k-means fits by inertia (k-means|| seeding).
-
-    The starts are independent Spark jobs over the same checkpointed points,
-    submitted from a few driver threads so that they share the cluster instead
-    of queueing one after another.  The winner is chosen by inertia, ties by
-    start order, so the result does not depend on which start finishes first.
+def fit_kmeans_sweep(points: DataFrame, ks, starts: int = 10, max_iter: int = 300, seed: int = 42,
+                     parallel: int = 10) -> dict:
+    """Best start per k for several k: ``{k: KMeansFit}``.
+
+    ``points`` holds ``vec`` and ``weight`` (see ``weighted_points``).  All
+    (k, start) fits are independent Spark jobs over the same written points;
+    they are submitted from a pool of driver threads so they share the cluster
+    instead of queueing.  The winner per k is chosen by inertia, ties by seed,
+    so the result does not depend on which fit finishes first.
     """
-    if points is None:
-        points = cut_lineage(weighted_points(features, features_col))
-
-    def one(i: int) -> KMeansFit:
+    def one(job):
+        k, i = job
         km = KMeans(k=k, maxIter=max_iter, tol=0.0, seed=seed + i, featuresCol="vec",
                     weightCol="weight", initMode="k-means||")
         model = km.fit(points)
-        return KMeansFit(model, float(model.summary.trainingCost), seed + i)
+        return k, KMeansFit(model, float(model.summary.trainingCost), seed + i)
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_starts, starts))) as pool:
-        fits = list(pool.map(one, range(starts)))
-    return min(fits, key=lambda f: (f.inertia, f.seed))
+    jobs = [(int(k), i) for k in ks for i in range(starts)]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(jobs)))) as pool:
+        results = list(pool.map(one, jobs))
+    best: dict = {}
+    for k, fit in results:
+        if k not in best or (fit.inertia, fit.seed) < (best[k].inertia, best[k].seed):
+            best[k] = fit
+    return best
+
+
+def fit_kmeans(features: DataFrame, k: int = 4, starts: int = 10, max_iter: int = 300,
+               seed: int = 42, features_col: str = "features", points: DataFrame | None = None,
+               parallel_starts: int = 10) -> KMeansFit:
+    """Best of ``starts`` seeded k-means fits by inertia (k-means|| seeding)."""
+    if points is None:
+        points = cut_lineage(weighted_points(features, features_col))
+    return fit_kmeans_sweep(points, [k], starts, max_iter, seed, parallel_starts)[k]
 
 
 def assign_clusters(df: DataFrame, fit: KMeansFit, features_col: str = "features",

@@ -23,7 +23,10 @@ KEY = ("source", "posting_id")
 
 
 def _feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feat.job_feature_matrix(jobs_table(spark, base_dir))
+    # The encoder fit reads the jobs twice and the transform once more, so the
+    # merged jobs are written once and read back instead of re-parsed.
+    jobs = cut_lineage(jobs_table(spark, base_dir))
+    return feat.job_feature_matrix(jobs)
 
 
 def job_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,14 +111,21 @@ def kmeans_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def k_sweep(spark: SparkSession, base_dir: str, ks=range(2, 11), starts: int = 10) -> DataFrame:
-    """Inertia and silhouette for each k, flagging silhouette above 0.25."""
+    """Inertia and silhouette for each k, flagging silhouette above 0.25.
+
+    All 90 fits share one written table of weighted points; each k's silhouette
+    is computed on the same seeded 5000-row sample, re-assigned to that k's
+    centroids.
+    """
     jobs = cut_lineage(jobs_table(spark, base_dir))
     matrix = cut_lineage(feat.job_feature_matrix(jobs).select(*KEY, "features"))
     points = cut_lineage(cl.weighted_points(matrix))
+    sample = cut_lineage(seeded_sample(matrix, list(KEY), 5000, 42))
+    fits = cl.fit_kmeans_sweep(points, list(ks), starts)
     rows = []
     for k in ks:
-        fit = cl.fit_kmeans(matrix, k=k, starts=starts, points=points)
-        sil = cl.silhouette(cl.assign_clusters(matrix, fit), 5000, 42).first()["silhouette"]
+        fit = fits[int(k)]
+        sil = cl.silhouette(cl.assign_clusters(sample, fit), 5000, 42).first()["silhouette"]
         rows.append((int(k), float(fit.inertia), None if sil is None else float(sil)))
     out = spark.createDataFrame(rows, "k int, inertia double, silhouette double")
     return out.withColumn("good", F.col("silhouette") > 0.25)
@@ -129,19 +139,26 @@ def pca_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     return cl.project(matrix, proj).select(*KEY, "pca1", "pca2")
 
 
-def pca_summary(spark: SparkSession, base_dir: str, k: int = 4) -> tuple[DataFrame, DataFrame]:
-    """Explained-variance ratio per component, and fitted centroids projected."""
-    matrix, fit = _fitted(spark, base_dir, k)
+def pca_explained_variance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of the feature variance explained by each of the first two components."""
+    jobs = cut_lineage(jobs_table(spark, base_dir))
+    matrix = cut_lineage(feat.job_feature_matrix(jobs).select(*KEY, "features"))
     proj = cl.fit_pca(matrix, 2)
-    ratios = spark.createDataFrame(
+    return spark.createDataFrame(
         [(i + 1, float(r)) for i, r in enumerate(proj.explained_variance_ratio)],
         "component int, explained_variance_ratio double",
     )
+
+
+def cluster_centroids_projected(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """The fitted k-means centroids placed on the first two principal components."""
+    matrix, fit = _fitted(spark, base_dir, k)
+    proj = cl.fit_pca(matrix, 2)
     cents = spark.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(fit.model.clusterCenters())],
         "cluster int, features array<double>",
     )
-    return ratios, cl.project(cents, proj).select("cluster", "pca1", "pca2")
+    return cl.project(cents, proj).select("cluster", "pca1", "pca2")
 
 
 CLUSTERED_CSV_COLUMNS = ("job_title", "skills", "salary_num", "experience_required", "source", "cluster",

@@ -15,7 +15,7 @@ from ..operators import regression as reg
 from ..operators import sampling
 from ..operators.io import write_parquet
 from ..operators.profiling import describe_numeric
-from ..session import cut_lineage, new_work_path
+from ..session import cut_lineage, new_work_path, spread
 from ..sources import tables
 from .jobs import jobs_table
 
@@ -100,6 +100,12 @@ def salary_model_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, label string, code int")
 
 
+def salary_model_equation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trained salary model as one equation with signed 4-decimal coefficients."""
+    model = trained_salary_model(spark, base_dir)
+    return spark.createDataFrame([(model.equation(),)], "model_equation string")
+
+
 def salary_request_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sanitised inputs, predicted salary and a sentence for every salary request."""
     model = trained_salary_model(spark, base_dir)
@@ -160,7 +166,8 @@ def salary_model_on_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled India postings with three skill scores, skill count and rupee salary."""
-    return clf.category_features(tables.india_postings(spark, base_dir))
+    india = tables.india_postings(spark, base_dir).select("posting_id", "title", "skills", "salary")
+    return clf.category_features(spread(india))
 
 
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:

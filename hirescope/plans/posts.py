@@ -15,7 +15,7 @@ from ..functions.posts import engagement_score, is_organic, is_promo, short_text
 from ..operators import profiling, text
 from ..operators.io import write_parquet
 from ..operators.skills import top_k_per_group
-from ..session import new_work_path
+from ..session import new_work_path, spread
 from ..sources import tables
 from ..sources.tables import ORDER_COL
 
@@ -187,8 +187,8 @@ def browse_posts(spark: SparkSession, base_dir: str, sentiment: str | None = Non
 
 def top_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most frequent words of organic conversation, without stop words."""
-    posts = _posts(spark, base_dir).where(is_organic() & F.col("clean_text").isNotNull())
-    return text.top_words(posts, "clean_text", tables.stop_words(spark, base_dir), 10)
+    posts = _posts(spark, base_dir).where(is_organic() & F.col("clean_text").isNotNull()).select("clean_text")
+    return text.top_words(spread(posts), "clean_text", tables.stop_words(spark, base_dir), 10)
 
 
 def word_cloud_weights(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,7 +205,7 @@ def word_cloud_weights(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(is_promo(), F.struct(F.lit("promo").alias("g"), F.col("full_text").alias("t"))),
     )
     groups = posts.select(F.explode(F.filter(pairs, lambda p: p.isNotNull() & p["t"].isNotNull())).alias("p"))
-    groups = groups.select(F.col("p.g").alias("word_group"), F.col("p.t").alias("text"))
+    groups = spread(groups.select(F.col("p.g").alias("word_group"), F.col("p.t").alias("text")))
     return text.grouped_word_weights(groups, tables.stop_words(spark, base_dir), 200)
 
 
