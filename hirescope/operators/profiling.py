@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -56,11 +56,13 @@ def value_distribution(df: DataFrame, column: str, count_name: str = "rows",
                        pct_name: str = "pct", digits: int | None = 2) -> DataFrame:
     """Rows per non-NULL value and each value's share of those rows, in %.
 
-    The share's denominator is a window over the aggregated table, which has
-    one row per distinct value, never over the raw rows.
+    The denominator is a scalar subquery (the total of the aggregated counts),
+    computed once and inlined, so no single-partition window is needed however
+    many distinct values there are.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
-    pct = F.col(count_name) / F.sum(count_name).over(Window.partitionBy()) * 100.0
+    total = counts.select(F.sum(count_name)).scalar()
+    pct = F.col(count_name) / total * 100.0
     if digits is not None:
         pct = F.round(pct, digits)
     return counts.withColumn(pct_name, pct)
@@ -105,3 +107,4 @@ def dedup_by_content(feed: DataFrame, id_col: str) -> DataFrame:
     return feed.groupBy(*content).agg(
         F.min(id_col).alias(id_col), F.count(F.lit(1)).alias("copies")
     ).select(id_col, *content, "copies")
+

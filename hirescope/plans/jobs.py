@@ -163,12 +163,19 @@ def top_skills_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     items = skill_ops.explode_skills(jobs_table(spark, base_dir))
     top = items.agg(F.expr("approx_top_k(skill, 20, 10000)").alias("top"))
-    rows = top.select(F.posexplode("top").alias("i", "e"))
-    return rows.select(
-        (F.col("i") + 1).cast("int").alias("rank"),
-        F.col("e.item").alias("skill"),
-        F.col("e.count").cast("long").alias("estimate"),
+    rows = top.select(F.explode("top").alias("e")).select(
+        F.col("e.item").alias("skill"), F.col("e.count").cast("long").alias("estimate")
     )
+    order = Window.orderBy(F.desc("estimate"), F.asc("skill"))
+    return rows.select(F.row_number().over(order).cast("int").alias("rank"), "skill", "estimate")
+
+
+def _share_of_source(counts: DataFrame, count_col: str) -> F.Column:
+    """``count_col`` as a % of its feed's total; totals are per-feed scalar subqueries."""
+    def total(source: str) -> F.Column:
+        return counts.where(F.col("source") == source).select(F.sum(count_col)).scalar()
+    feed_total = F.when(F.col("source") == "india", total("india")).otherwise(total("global"))
+    return F.col(count_col) / feed_total * 100.0
 
 
 def _normal_location() -> F.Column:
@@ -235,10 +242,7 @@ def top_hiring_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     posts = titles_of_both_feeds(spark, base_dir).select("source", strip_ws("company").alias("company"))
     posts = posts.where(F.col("company").isNotNull() & (F.col("company") != ""))
     counts = posts.groupBy("source", "company").agg(F.count(F.lit(1)).alias("postings"))
-    counts = counts.withColumn(
-        "share_pct",
-        F.round(F.col("postings") / F.sum("postings").over(Window.partitionBy("source")) * 100.0, 2),
-    )
+    counts = counts.withColumn("share_pct", F.round(_share_of_source(counts, "postings"), 2))
     ranked = skill_ops.top_k_per_group(counts, ["source"], [F.desc("postings"), F.asc("company")], 10)
     return ranked.select("source", "rank", "company", "postings", "share_pct")
 
@@ -248,10 +252,7 @@ def jobs_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
     posts = titles_of_both_feeds(spark, base_dir).select("source", _normal_location().alias("location"))
     posts = posts.where(F.col("location").isNotNull() & (F.col("location") != ""))
     counts = posts.groupBy("source", "location").agg(F.count(F.lit(1)).alias("postings"))
-    return counts.select(
-        "source", "location", "postings",
-        F.round(F.col("postings") / F.sum("postings").over(Window.partitionBy("source")) * 100.0, 2).alias("pct"),
-    )
+    return counts.select("source", "location", "postings", F.round(_share_of_source(counts, "postings"), 2).alias("pct"))
 
 
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ per session and input folder, so scoring reports reuse one trained model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import classification as clf
@@ -274,8 +274,7 @@ def label_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
         labels = df.where(F.col(col).isNotNull()).select(F.col(col).alias("label")).distinct()
         return labels.select(
             F.lit(name).alias("column_name"), "label",
-            (F.dense_rank().over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("label")) - 1)
-            .cast("int").alias("code"),
+            (F.dense_rank().over(Window.orderBy("label")) - 1).cast("int").alias("code"),
         )
 
     return codes(rows, "source", "source").unionByName(codes(rows, "job_category", "job_category")).unionByName(
