@@ -108,8 +108,13 @@ class LabelCodes:
 
 def fit_codes(df: DataFrame, column: str) -> LabelCodes:
     """Distinct non-NULL labels of a low-cardinality column, sorted by code point."""
-    labels = [r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct().collect()]
-    return LabelCodes(sorted(labels, key=lambda s: s.encode("utf-8")))
+    return fit_codes_many(df, [column])[column]
+
+
+def fit_codes_many(df: DataFrame, columns) -> dict:
+    """``fit_codes`` for several low-cardinality columns in one aggregation pass."""
+    row = df.agg(*[F.collect_set(c).alias(c) for c in columns]).first()
+    return {c: LabelCodes(sorted(row[c] or [], key=lambda s: s.encode("utf-8"))) for c in columns}
 
 
 def encode(df: DataFrame, location: LabelCodes, category: LabelCodes) -> DataFrame:

@@ -35,18 +35,29 @@ def seeded_sample(df: DataFrame, key_cols: Sequence[str], n: int, seed: int = 42
     return df.withColumn("_h", h).orderBy("_h", *key_cols).limit(n).drop("_h")
 
 
-def _threshold_rows(df: DataFrame, key_cols: Sequence[str], quotas: dict, strata_col: str | None):
-    """For each stratum, the (hash, keys) tuple of its quota-th smallest row."""
+def _bucketed(df: DataFrame, key_cols: Sequence[str], strata_col: str | None) -> DataFrame:
     shift = 64 - BUCKET_BITS
-    hashed = df.select(
+    return df.select(
         *([F.col(strata_col).alias("_s")] if strata_col else [F.lit(0).alias("_s")]),
         *key_cols,
         F.col("_h"),
         F.shiftrightunsigned(F.col("_h").bitwiseXOR(F.lit(-(2 ** 63))), shift).alias("_b"),
     )
-    counts = {}
+
+
+def _bucket_counts(hashed: DataFrame) -> dict:
+    """Rows per (stratum, hash bucket): at most strata x 2^BUCKET_BITS numbers."""
+    counts: dict = {}
     for row in hashed.groupBy("_s", "_b").count().collect():
         counts.setdefault(row["_s"], {})[row["_b"]] = row["count"]
+    return counts
+
+
+def _threshold_rows(hashed: DataFrame, key_cols: Sequence[str], quotas: dict, counts: dict) -> dict:
+    """For each stratum, the (hash, keys) tuple of its quota-th smallest row.
+
+    Only the bucket holding the cut-off is ranked.
+    """
     cut = {}
     for stratum, quota in quotas.items():
         if quota <= 0:
@@ -75,9 +86,10 @@ def exact_split(df: DataFrame, key_cols: Sequence[str], test_fraction: float = 0
                 split_col: str = "split") -> DataFrame:
     """Add ``split`` = 'test' for exactly ceil(fraction x n) seeded-random rows, else 'train'."""
     hashed = df.withColumn("_h", row_hash(key_cols, seed))
-    n = hashed.count()
-    t = holdout_size(n, test_fraction)
-    cut = _threshold_rows(hashed, key_cols, {0: t}, None)
+    bucketed = _bucketed(hashed, key_cols, None)
+    counts = _bucket_counts(bucketed)
+    n = sum(sum(v.values()) for v in counts.values())
+    cut = _threshold_rows(bucketed, key_cols, {0: holdout_size(n, test_fraction)}, counts)
     flag = _test_flag(key_cols, cut[0]) if 0 in cut else F.lit(False)
     return hashed.withColumn(split_col, F.when(flag, F.lit("test")).otherwise(F.lit("train"))).drop("_h")
 
@@ -105,11 +117,11 @@ def stratified_split(df: DataFrame, key_cols: Sequence[str], strata_col: str, te
                      seed: int = 42, split_col: str = "split") -> DataFrame:
     """Exact-size split keeping each stratum's share (largest-remainder quotas)."""
     hashed = df.withColumn("_h", row_hash(key_cols, seed))
-    sizes = {r[strata_col]: r["count"] for r in hashed.groupBy(strata_col).count().collect()}
-    n = sum(sizes.values())
-    t = holdout_size(n, test_fraction)
-    quotas = largest_remainder(t, sizes)
-    cut = _threshold_rows(hashed, key_cols, quotas, strata_col)
+    bucketed = _bucketed(hashed, key_cols, strata_col)
+    counts = _bucket_counts(bucketed)
+    sizes = {s: sum(v.values()) for s, v in counts.items()}
+    quotas = largest_remainder(holdout_size(sum(sizes.values()), test_fraction), sizes)
+    cut = _threshold_rows(bucketed, key_cols, quotas, counts)
     flag = F.lit(False)
     for stratum, c in cut.items():
         flag = flag | ((F.col(strata_col) == F.lit(stratum)) & _test_flag(key_cols, c))

@@ -36,8 +36,8 @@ def _salary_frame(spark: SparkSession, base_dir: str, source: DataFrame | None =
     """Conformed rows, encoders fitted before the trim, and the trimmed rows."""
     jobs = source if source is not None else jobs_table(spark, base_dir)
     rows = cut_lineage(reg.conform_salary_input(jobs))
-    location = reg.fit_codes(rows, "source")
-    category = reg.fit_codes(rows, "job_category")
+    codes = reg.fit_codes_many(rows, ["source", "job_category"])
+    location, category = codes["source"], codes["job_category"]
     encoded = reg.encode(rows, location, category)
     trimmed = reg.trim_top_percent(encoded)
     return trimmed, location, category
