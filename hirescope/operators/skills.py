@@ -23,11 +23,16 @@ def source_order() -> Column:
 
 
 def explode_skills(df: DataFrame, skills_col: str = "skills", keep: Sequence[str] = ()) -> DataFrame:
-    """One row per non-blank trimmed lower-case skill item, with its position."""
+    """One row per non-blank trimmed lower-case skill item, with its position.
+
+    ``posexplode_outer`` (then dropping the NULL item of empty lists) keeps the
+    optimizer from inferring a "non-empty list" filter that would evaluate the
+    item expression twice.
+    """
     return df.select(
         *keep,
-        F.posexplode(skill_items(skills_col)).alias("pos", "skill"),
-    )
+        F.posexplode_outer(skill_items(skills_col)).alias("pos", "skill"),
+    ).where(F.col("skill").isNotNull())
 
 
 def skill_frequencies(jobs: DataFrame, skills_col: str = "skills") -> DataFrame:
@@ -86,17 +91,18 @@ def skill_counts_by(df: DataFrame, group_cols: Sequence[str], skills_col: str =
     """
     items = skill_items(skills_col)
     if not with_postings:
-        exploded = df.select(*group_cols, F.explode(items).alias("skill"))
+        exploded = df.select(*group_cols, F.explode_outer(items).alias("skill")).where(F.col("skill").isNotNull())
         return exploded.groupBy(*group_cols, "skill").agg(F.count(F.lit(1)).alias("occurrences"))
     per_posting = df.select(*group_cols, items.alias("items")).select(
         *group_cols,
-        F.explode(
+        F.explode_outer(
             F.transform(
                 F.array_distinct("items"),
                 lambda s: F.struct(s.alias("skill"), F.size(F.filter("items", lambda x: x == s)).alias("n")),
             )
         ).alias("e"),
     )
+    per_posting = per_posting.where(F.col("e").isNotNull())
     return per_posting.groupBy(*group_cols, F.col("e.skill").alias("skill")).agg(
         F.sum("e.n").alias("occurrences"), F.count(F.lit(1)).alias("postings_with_skill")
     )

@@ -18,7 +18,10 @@ from .skills import top_k_per_group
 
 def word_counts(texts: DataFrame, text_col: str, group_cols=()) -> DataFrame:
     """Occurrences of each token, per group when ``group_cols`` is given."""
-    exploded = texts.select(*group_cols, F.explode(tokens(text_col)).alias("word"))
+    # explode_outer: a plain explode lets the optimizer infer a "non-empty
+    # array" filter and evaluate the tokenizer a second time below it.
+    exploded = texts.select(*group_cols, F.explode_outer(tokens(text_col)).alias("word"))
+    exploded = exploded.where(F.col("word").isNotNull())
     return exploded.groupBy(*group_cols, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -80,7 +83,10 @@ def tfidf_vocabulary(docs: DataFrame, text_col: str = "clean_text", max_features
     # over all tasks, and the per-document term counts and norms reuse this
     # partitioning instead of shuffling again.
     by_doc = docs.select("doc_key", *carry, text_col).repartition("doc_key")
-    exploded = with_terms(by_doc, text_col).select("doc_key", *carry, F.explode("terms").alias("term"))
+    # explode_outer keeps the optimizer from inferring a "non-empty terms"
+    # filter, which it would push below the shuffle and evaluate in the scan.
+    exploded = with_terms(by_doc, text_col).select("doc_key", *carry, F.explode_outer("terms").alias("term"))
+    exploded = exploded.where(F.col("term").isNotNull())
     tf = exploded.groupBy("doc_key", *carry, "term").agg(F.count(F.lit(1)).alias("tf"))
     stats = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
     kept = stats.where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df_ratio) * n))

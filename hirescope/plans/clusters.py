@@ -60,7 +60,7 @@ def cluster_experience_box(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cluster_top_skills(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five most frequent raw list items per (stand-in) cluster; blanks count."""
-    rows = _stand_in_rows(spark, base_dir).select("cluster", F.explode(skills_list("skills")).alias("skill"))
+    rows = _stand_in_rows(spark, base_dir).select("cluster", F.explode_outer(skills_list("skills")).alias("skill"))
     counts = rows.groupBy("cluster", "skill").agg(F.count(F.lit(1)).alias("occurrences"))
     ranked = top_k_per_group(counts, ["cluster"], [F.desc("occurrences"), F.asc("skill")], 5)
     return ranked.select("cluster", "rank", "skill", "occurrences")
