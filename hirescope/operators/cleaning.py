@@ -31,6 +31,16 @@ def quantile_of(df: DataFrame, column: str, q: float) -> Column:
     return df.select(F.percentile(F.col(column), F.lit(q)).alias("p")).scalar()
 
 
+def drop_missing(df: DataFrame, columns) -> DataFrame:
+    """Drop rows with a NULL in any of ``columns`` (salary, skills, label or text)."""
+    return df.dropna(subset=list(columns))
+
+
+def fill_missing(df: DataFrame, defaults: dict) -> DataFrame:
+    """Constant fills per column, e.g. skills '' or source 'india'."""
+    return df.fillna(defaults)
+
+
 def impute_median(df: DataFrame, column: str) -> DataFrame:
     """Fill NULLs of ``column`` with the exact median of its non-NULL values."""
     return df.withColumn(column, F.coalesce(F.col(column), median_of(df, column)))

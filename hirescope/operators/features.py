@@ -47,6 +47,34 @@ def raw_feature_columns(rows: DataFrame, vocab: list[str], top_n: int = 20) -> D
     return with_skills.select("*", *flags, *nums)
 
 
+def restrict_skills(df: DataFrame, vocab: list[str], skills_col: str = "skills",
+                    out_col: str = "skills_filtered") -> DataFrame:
+    """Keep each row's trimmed list items found in ``vocab`` (an element-wise semi-join)."""
+    return df.withColumn(out_col, filtered_skills(skills_col, vocab))
+
+
+def multi_hot(df: DataFrame, vocab: list[str], list_col: str = "skills_filtered", prefix: str = "skill_") -> DataFrame:
+    """One 0/1 column per vocabulary skill, named by rank (skills may contain dots)."""
+    return df.select("*", *[
+        F.array_contains(list_col, F.lit(v)).cast("int").alias(f"{prefix}{i + 1}") for i, v in enumerate(vocab)
+    ])
+
+
+def standardize(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(x - mean) / population std per column, 0 where the std is 0.
+
+    One aggregation pass gives the means and deviations (2 numbers per column),
+    which are then applied as literals.
+    """
+    stats = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
+                   *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(cols)]).first()
+    out = []
+    for i, c in enumerate(cols):
+        m, s = stats[f"m{i}"], stats[f"s{i}"]
+        out.append((((F.col(c) - F.lit(m)) / F.lit(s)) if m is not None and s else F.lit(0.0)).alias(c))
+    return df.select(*[c for c in df.columns if c not in cols], *out)
+
+
 @dataclass
 class JobFeatureEncoder:
     """Fitted encoding: the top skills and each feature's mean and population std."""

@@ -91,6 +91,13 @@ def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) ->
     return path
 
 
+def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None, order_by: Sequence[str] = ()) -> str:
+    """One UTF-8 CSV file with a header; requested columns that are absent are skipped."""
+    if columns is not None:
+        df = df.select(*[c for c in columns if c in df.columns])
+    return write_single_csv(df, path, order_by)
+
+
 def _csv_field(name: str) -> str:
     if any(ch in name for ch in ',"\n\r'):
         return '"' + name.replace('"', '""') + '"'

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.skills import skills_list
 from ..operators import clustering as cl
 from ..operators import features as feat
-from ..operators.io import write_parquet, write_single_csv
+from ..operators.io import write_csv, write_parquet
 from ..operators.sampling import seeded_sample
 from ..operators.skills import top_k_per_group
 from ..session import cut_lineage, new_work_path
@@ -183,8 +183,7 @@ def job_clustering_run(spark: SparkSession, base_dir: str) -> DataFrame:
     out = labelled.select(*KEY, "job_title", "skills", "salary_num", "experience_required", "cluster",
                           "cluster_label", "features")
     table = write_parquet(out, new_work_path(spark, "jobs_clustered"))
-    write_single_csv(table.select(*CLUSTERED_CSV_COLUMNS), new_work_path(spark, "jobs_clustered") + ".csv",
-                     order_by=list(KEY))
+    write_csv(table, new_work_path(spark, "jobs_clustered") + ".csv", CLUSTERED_CSV_COLUMNS, order_by=list(KEY))
     sil = cl.silhouette(table, 5000, 42).first()["silhouette"]
     summary = table.groupBy("source").agg(F.count(F.lit(1)).alias("rows")).select(
         "source", "rows", F.lit(22).alias("features"), F.lit(sil).cast("double").alias("silhouette"),

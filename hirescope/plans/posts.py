@@ -43,6 +43,11 @@ def engagement_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def split_promo(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(organic, promo) views of ``posts``; a NULL flag lands in neither."""
+    return posts.where(is_organic()), posts.where(is_promo())
+
+
 def promo_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Organic and promotional posts, written as two tables in one pass.
 
