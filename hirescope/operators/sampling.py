@@ -9,8 +9,10 @@ same sample or split, on any cluster.
 * A split of exactly ``t`` test rows needs the ``t``-th smallest hash.  Rows are
   counted per hash bucket (the hash's top bits) in one aggregation, the bucket
   holding the cut-off is found from those counts, and only that bucket is
-  ranked.  No step ranks all rows in one task, and only bucket counts (at
-  most a few thousand numbers) reach the driver.
+  ranked.  With 2^16 buckets, a bucket holds about one 65,000th of the rows,
+  so even at a hundred billion rows the one ranked bucket is a modest
+  distributed sort; only the non-empty bucket counts (at most 65,536 numbers
+  per stratum) reach the driver.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 12
+BUCKET_BITS = 16
 
 
 def row_hash(key_cols: Sequence[str], seed: int = 42) -> Column:
