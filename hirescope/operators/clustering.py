@@ -140,10 +140,9 @@ def name_clusters(means: DataFrame, cluster_col: str = "cluster") -> DataFrame:
     order = Window.orderBy(F.asc("mean_experience"), F.asc(cluster_col))
     rn = F.row_number().over(order)
     return means.select(
-        cluster_col, "mean_experience", "mean_salary",
-        rn.alias("_rn"), F.count(F.lit(1)).over(whole).alias("_n"), F.max("mean_salary").over(whole).alias("_top"),
+        "*", rn.alias("_rn"), F.count(F.lit(1)).over(whole).alias("_n"), F.max("mean_salary").over(whole).alias("_top"),
     ).select(
-        cluster_col, "mean_experience", "mean_salary",
+        *means.columns,
         F.when(F.col("_rn") == 1, F.lit(CAREER_ORDER[0]))
         .when(F.col("_rn") == F.col("_n"), F.lit(CAREER_ORDER[3]))
         .when(F.col("mean_salary") == F.col("_top"), F.lit(CAREER_ORDER[2]))
@@ -167,6 +166,27 @@ def cluster_stats(df: DataFrame) -> DataFrame:
     )
 
 
+def label_summary_from_clusters(rows: DataFrame, cluster_col: str = "cluster") -> DataFrame:
+    """Jobs, share, mean experience and salary per cluster name, in career order.
+
+    Names are a function of the cluster, so per-name figures are sums of the
+    per-cluster aggregates: the rows are scanned once, and everything after
+    that works on a table with one row per cluster.
+    """
+    per_cluster = rows.groupBy(cluster_col).agg(
+        F.count(F.lit(1)).alias("jobs"),
+        F.sum("experience_required").alias("se"), F.count("experience_required").alias("ne"),
+        F.sum("salary_num").alias("ss"), F.count("salary_num").alias("ns"),
+    ).withColumn("mean_experience", F.col("se") / F.col("ne")).withColumn("mean_salary", F.col("ss") / F.col("ns"))
+    named = name_clusters(per_cluster, cluster_col)
+    per = named.groupBy("cluster_label").agg(
+        F.sum("jobs").alias("jobs"),
+        (F.sum("se") / F.sum("ne")).alias("me"),
+        (F.sum("ss") / F.sum("ns")).alias("ms"),
+    )
+    return _summary_columns(per)
+
+
 def label_summary(labelled: DataFrame) -> DataFrame:
     """Jobs, share, mean experience and salary per cluster name, in career order."""
     per = labelled.groupBy("cluster_label").agg(
@@ -174,6 +194,10 @@ def label_summary(labelled: DataFrame) -> DataFrame:
         F.avg("experience_required").alias("me"),
         F.avg("salary_num").alias("ms"),
     )
+    return _summary_columns(per)
+
+
+def _summary_columns(per: DataFrame) -> DataFrame:
     order = F.array_position(F.array(*[F.lit(x) for x in CAREER_ORDER]), F.col("cluster_label"))
     return per.select(
         "cluster_label",

@@ -50,7 +50,7 @@ def cluster_naming(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cluster_label_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Jobs, share, mean experience and salary per cluster name, in career order."""
-    return cl.label_summary(cl.label_rows(_stand_in_rows(spark, base_dir)))
+    return cl.label_summary_from_clusters(_stand_in_rows(spark, base_dir))
 
 
 def cluster_experience_box(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,8 +96,11 @@ def jobs_scatter_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, base_dir: str, k: int = 4, starts: int = 10):
+    # The merged jobs are written once; the feature matrix is a projection of
+    # them with literal parameters, cheap to recompute, and the fits read a
+    # written table of weighted points.
     jobs = cut_lineage(jobs_table(spark, base_dir))
-    matrix = cut_lineage(feat.job_feature_matrix(jobs))
+    matrix = feat.job_feature_matrix(jobs)
     fit = cl.fit_kmeans(matrix, k=k, starts=starts)
     return matrix, fit
 
