@@ -88,6 +88,8 @@ def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) ->
                 src.close()
     finally:
         out.close()
+    # The part files were made by this call; once joined they are removed.
+    fs.delete(jvm.org.apache.hadoop.fs.Path(parts_dir), True)
     return path
 
 

@@ -96,11 +96,11 @@ def jobs_scatter_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, base_dir: str, k: int = 4, starts: int = 10):
-    # The merged jobs are written once; the feature matrix is a projection of
-    # them with literal parameters, cheap to recompute, and the fits read a
-    # written table of weighted points.
+    # The merged jobs and the feature matrix are written once (the encoder fit
+    # reads the jobs twice, the fits and the assignments read the matrix), and
+    # the fits read a written table of weighted points.
     jobs = cut_lineage(jobs_table(spark, base_dir))
-    matrix = feat.job_feature_matrix(jobs)
+    matrix = cut_lineage(feat.job_feature_matrix(jobs))
     fit = cl.fit_kmeans(matrix, k=k, starts=starts)
     return matrix, fit
 
