@@ -79,11 +79,25 @@ def trained_salary_model(spark: SparkSession, base_dir: str) -> reg.SalaryModel:
 
 
 def salary_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train the salary model and report rows, MAE, RMSE and R^2 per split."""
+    """Train the salary model and report rows, MAE, RMSE and R^2 per split.
+
+    The model (coefficients, intercept and label codes) is also written as a
+    small table under the shared folder, so other jobs can score with it.
+    """
     model = trained_salary_model(spark, base_dir)
+    write_parquet(salary_model_table(spark, model), new_work_path(spark, "salary_model"))
     return spark.createDataFrame(model.metrics, "split string, rows bigint, mae double, rmse double, r2 double")
 
 
+def salary_model_table(spark: SparkSession, model: reg.SalaryModel) -> DataFrame:
+    """The fitted salary model as rows: coefficients, intercept and label codes."""
+    rows = [("coefficient", name, float(model.coefficients.get(name, 0.0))) for name in reg.FEATURES]
+    rows.append(("intercept", "intercept", float(model.intercept)))
+    rows += [("location_code", label, float(i)) for i, label in enumerate(model.location.labels)]
+    rows += [("category_code", label, float(i)) for i, label in enumerate(model.category.labels)]
+    return spark.createDataFrame(rows, "kind string, name string, value double")
+
+
 def salary_model_info(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients and intercept of the trained salary model, to four decimals."""
     model = trained_salary_model(spark, base_dir)
