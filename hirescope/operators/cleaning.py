@@ -4,9 +4,10 @@
 experience_required.  ``(source, posting_id)`` identifies a row because the
 two feeds' ids may overlap.
 
-Medians are exact (interpolated between the middle two values) and enter the
-plan as scalar subqueries: Spark computes the one-row aggregate once and
-inlines it as a literal, so no join or shuffle of the feed is needed.
+Medians and cut-offs are exact (interpolated between neighbouring values) and
+enter the plan as literals: they are found by the distributed rank search of
+``quantiles``, so no join or shuffle of the feed is needed and no task merges
+every distinct value.
 """
 
 from __future__ import annotations
@@ -17,18 +18,19 @@ from pyspark.sql import functions as F
 from ..functions.experience import capped_years, description_years
 from ..functions.salary import salary_lakhs
 from ..functions.titles import title_level
+from .quantiles import exact_quantiles
 
 JOB_COLUMNS = ("source", "posting_id", "job_title", "skills", "salary_num", "experience_required")
 
 
 def median_of(df: DataFrame, column: str) -> Column:
-    """Exact median of a column as a scalar-subquery column (NULL if all NULL)."""
-    return df.select(F.median(F.col(column)).alias("m")).scalar()
+    """Exact median of a column as a double literal (NULL if all NULL)."""
+    return quantile_of(df, column, 0.5)
 
 
 def quantile_of(df: DataFrame, column: str, q: float) -> Column:
-    """Exact, linearly interpolated quantile as a scalar-subquery column."""
-    return df.select(F.percentile(F.col(column), F.lit(q)).alias("p")).scalar()
+    """Exact, linearly interpolated quantile as a double literal."""
+    return F.lit(exact_quantiles(df, column, [q])[0]).cast("double")
 
 
 def drop_missing(df: DataFrame, columns) -> DataFrame:

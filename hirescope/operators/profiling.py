@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .quantiles import exact_quantiles_many
+
 
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, non-NULL, NULL, coverage %, smallest and largest value.
@@ -69,13 +71,19 @@ def value_distribution(df: DataFrame, column: str, count_name: str = "rows",
 
 
 def describe_numeric(df: DataFrame, features: Sequence[str], digits: int = 2) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max of each feature."""
+    """Count, mean, sample std, min, exact quartiles and max of each feature.
+
+    The quartiles come from the rank search of ``quantiles`` (shared passes for
+    all features) and enter the one-row aggregate as literals.
+    """
+    quartiles = exact_quantiles_many(df, {c: [0.25, 0.5, 0.75] for c in features})
     aggs = []
     for i, c in enumerate(features):
         x = F.col(c).cast("double")
         aggs += [
             F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-            F.min(x).alias(f"lo{i}"), F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
+            F.min(x).alias(f"lo{i}"),
+            F.array(*[F.lit(v).cast("double") for v in quartiles[c]]).alias(f"q{i}"),
             F.max(x).alias(f"hi{i}"),
         ]
     one = df.agg(*aggs)
