@@ -15,7 +15,7 @@ from ..operators import clustering as cl
 from ..operators import features as feat
 from ..operators.io import write_csv, write_parquet
 from ..operators.sampling import seeded_sample
-from ..operators.skills import top_k_per_group
+from ..operators.skills import skill_counts_by, top_k_per_group
 from ..session import cut_lineage, new_work_path
 from .jobs import clustering_rows, jobs_table
 
@@ -187,11 +187,37 @@ def job_clustering_run(spark: SparkSession, base_dir: str) -> DataFrame:
                           "cluster_label", "features")
     table = write_parquet(out, new_work_path(spark, "jobs_clustered"))
     write_csv(table, new_work_path(spark, "jobs_clustered") + ".csv", CLUSTERED_CSV_COLUMNS, order_by=list(KEY))
-    sil = cl.silhouette(table, 5000, 42).first()["silhouette"]
-    summary = table.groupBy("source").agg(F.count(F.lit(1)).alias("rows")).select(
+    write_parquet(_run_summary(table, fit), new_work_path(spark, "clustering_run_summary"))
+    return table.select(*KEY, "job_title", "skills", "salary_num", "experience_required", "cluster",
+                        "cluster_label")
+
+
+def _run_summary(labelled: DataFrame, fit) -> DataFrame:
+    sil = cl.silhouette(labelled, 5000, 42).first()["silhouette"]
+    return labelled.groupBy("source").agg(F.count(F.lit(1)).alias("rows")).select(
         "source", "rows", F.lit(22).alias("features"), F.lit(sil).cast("double").alias("silhouette"),
         F.lit(fit.inertia).alias("inertia"),
     )
-    write_parquet(summary, new_work_path(spark, "clustering_run_summary"))
-    return table.select(*KEY, "job_title", "skills", "salary_num", "experience_required", "cluster",
-                        "cluster_label")
+
+
+def clustering_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per source, feature count, silhouette and inertia of the k = 4 clustering.
+
+    The silhouette is the mean over the seeded 5000-row sample; the inertia is
+    the within-cluster sum of squares of the best of ten starts.
+    """
+    labelled, fit = clustered_jobs(spark, base_dir)
+    return _run_summary(labelled.select(*KEY, "features", "cluster"), fit)
+
+
+def top_skills_by_cluster_label(spark: SparkSession, base_dir: str, top_n: int = 10) -> DataFrame:
+    """The ``top_n`` most listed skills of each named cluster of the k = 4 fit.
+
+    Skills are counted per (name, skill) with a map-side partial aggregate,
+    and the per-name cut keeps at most ``top_n`` rows per name in each task, so
+    a name holding most of the jobs is never moved whole.
+    """
+    labelled, _ = clustered_jobs(spark, base_dir)
+    counts = skill_counts_by(labelled.select("cluster_label", "skills"), ["cluster_label"], "skills")
+    ranked = top_k_per_group(counts, ["cluster_label"], [F.desc("occurrences"), F.asc("skill")], top_n)
+    return ranked.select("cluster_label", "rank", "skill", "occurrences")

@@ -87,3 +87,27 @@ def test_feature_importances_rank(spark, sf001):
     imp = models.tree_feature_importances(spark, sf001).toPandas()
     assert len(imp) == 5 and list(imp["rank"]) == [1, 2, 3, 4, 5]
     assert abs(imp["importance"].sum() - 1.0) < 1e-9
+
+
+def test_clustering_run_summary_laws(spark, sf001):
+    out = clusters.clustering_run_summary(spark, sf001).toPandas()
+    per_source = clusters.job_feature_matrix(spark, sf001).groupBy("source").count().toPandas()
+    assert dict(zip(out["source"], out["rows"])) == dict(zip(per_source["source"], per_source["count"]))
+    assert (out["features"] == 22).all()
+    assert out["silhouette"].between(-1.0, 1.0).all() and out["silhouette"].nunique() == 1
+    assert (out["inertia"] > 0).all() and out["inertia"].nunique() == 1
+
+
+def test_top_skills_by_cluster_label_is_the_head_of_the_counts(spark, sf001):
+    from hirescope.operators.skills import skill_counts_by
+
+    out = clusters.top_skills_by_cluster_label(spark, sf001).toPandas()
+    labelled, _ = clusters.clustered_jobs(spark, sf001)
+    counts = skill_counts_by(labelled.select("cluster_label", "skills"), ["cluster_label"], "skills").toPandas()
+    for label, group in counts.groupby("cluster_label"):
+        want = group.sort_values(["occurrences", "skill"], ascending=[False, True]).head(10)
+        got = out[out["cluster_label"] == label].sort_values("rank")
+        assert list(got["rank"]) == list(range(1, len(want) + 1))
+        assert list(got["skill"]) == list(want["skill"])
+        assert list(got["occurrences"]) == list(want["occurrences"])
+    assert set(out["cluster_label"]) == set(counts["cluster_label"])
