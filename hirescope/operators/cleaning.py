@@ -4,10 +4,13 @@
 experience_required.  ``(source, posting_id)`` identifies a row because the
 two feeds' ids may overlap.
 
-Medians and cut-offs are exact (interpolated between neighbouring values) and
-enter the plan as literals: they are found by the distributed rank search of
-``quantiles``, so no join or shuffle of the feed is needed and no task merges
-every distinct value.
+Medians and cut-offs are exact (interpolated between neighbouring values).
+For columns of unbounded cardinality (salaries) they are found by the
+distributed rank search of ``quantiles`` and enter the plan as literals, so no
+task merges every distinct value.  For columns with a known small set of
+values (capped years: halves from 0 to 20) Spark's exact median keeps one entry
+per distinct value, a bounded state, and stays a lazy scalar subquery.  Either
+way no join or shuffle of the feed is needed.
 """
 
 from __future__ import annotations
@@ -43,9 +46,18 @@ def fill_missing(df: DataFrame, defaults: dict) -> DataFrame:
     return df.fillna(defaults)
 
 
-def impute_median(df: DataFrame, column: str) -> DataFrame:
-    """Fill NULLs of ``column`` with the exact median of its non-NULL values."""
-    return df.withColumn(column, F.coalesce(F.col(column), median_of(df, column)))
+def median_of_few_values(df: DataFrame, column: str) -> Column:
+    """Exact median as a scalar subquery, for a column with few distinct values."""
+    return df.select(F.median(F.col(column)).alias("m")).scalar()
+
+
+def impute_median(df: DataFrame, column: str, few_values: bool = False) -> DataFrame:
+    """Fill NULLs of ``column`` with the exact median of its non-NULL values.
+
+    ``few_values`` states that the column takes a small, bounded set of values.
+    """
+    median = median_of_few_values(df, column) if few_values else median_of(df, column)
+    return df.withColumn(column, F.coalesce(F.col(column), median))
 
 
 def trim_upper_tail(df: DataFrame, column: str, q: float = 0.99) -> DataFrame:
@@ -94,7 +106,8 @@ def clean_global_jobs(global_: DataFrame) -> DataFrame:
         F.col("skill_count").cast("double").alias("salary_num"),
         F.col("years_capped").alias("experience_required"),
     )
-    return impute_median(years, "experience_required")
+    # Capped years take at most 41 values (halves from 0 to 20).
+    return impute_median(years, "experience_required", few_values=True)
 
 
 def merge_jobs(india_clean: DataFrame, global_clean: DataFrame) -> DataFrame:

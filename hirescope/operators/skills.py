@@ -44,19 +44,48 @@ def top_skills(jobs: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most frequent skills with rank, count and first-seen tie-break.
 
     Ties go to the skill seen first: India rows before global rows, each by
-    posting_id, then by position in the list.  The first sighting is a
-    ``min(struct)`` aggregate, so it is computed in the same partial
-    aggregation as the count.
+    posting_id, then by position in the list.
+
+    The counts and each feed's first posting are fixed-width aggregates, so
+    Spark runs one hash aggregate with a map-side partial phase (a struct
+    minimum would force a sort of every item row).  The position inside the
+    first posting only separates skills first seen in the same posting, so it
+    is read back from the at most ``n`` postings that head the ranking: the
+    skills on the ``n`` best keys are collected and the few matching job rows
+    exploded.
     """
-    items = explode_skills(jobs, keep=("source", "posting_id")).select(
-        "skill",
-        F.struct(source_order().alias("s"), F.col("posting_id").alias("p"), F.col("pos").alias("i")).alias("seen"),
-    )
+    items = explode_skills(jobs, keep=("source", "posting_id"))
+    first_in = {
+        src: F.min(F.when(source_order() == src, F.col("posting_id"))) for src in (0, 1)
+    }
     freq = items.groupBy("skill").agg(
-        F.count(F.lit(1)).alias("occurrences"), F.min("seen").alias("first_seen")
+        F.count(F.lit(1)).alias("occurrences"), first_in[0].alias("p0"), first_in[1].alias("p1")
+    ).select(
+        "skill", "occurrences",
+        F.when(F.col("p0").isNotNull(), F.lit(0)).otherwise(F.lit(1)).alias("s"),
+        F.coalesce("p0", "p1").alias("p"),
     )
-    top = freq.orderBy(F.desc("occurrences"), F.asc("first_seen")).limit(n)
-    w = Window.orderBy(F.desc("occurrences"), F.asc("first_seen"))
+    by_count = [F.desc("occurrences"), F.asc("s"), F.asc("p")]
+    # Skills on the n best (count, feed, posting) keys: a window group limit, so
+    # each task passes on at most its own n best keys (with their ties).
+    key_rank = F.dense_rank().over(Window.orderBy(*by_count))
+    cands = freq.select("*", key_rank.alias("_k")).where(F.col("_k") <= n).drop("_k").collect()
+    spark = jobs.sparkSession
+    schema = "skill string, occurrences bigint, s int, p bigint"
+    if not cands:
+        return spark.createDataFrame([], "rank int, skill string, occurrences bigint")
+    # Skills sharing a key first appeared in the same posting; at most n
+    # postings' lists are read back for the positions.
+    in_postings = None
+    for s_, p_ in sorted({(r["s"], r["p"]) for r in cands}):
+        cond = (source_order() == s_) & (F.col("posting_id") == F.lit(p_))
+        in_postings = cond if in_postings is None else in_postings | cond
+    positions = explode_skills(jobs.where(in_postings), keep=("source", "posting_id")).select(
+        "skill", source_order().alias("s"), F.col("posting_id").alias("p"), "pos"
+    ).groupBy("skill", "s", "p").agg(F.min("pos").alias("i"))
+    ordered = spark.createDataFrame([tuple(r) for r in cands], schema).join(positions, ["skill", "s", "p"], "left")
+    top = ordered.orderBy(*by_count, F.asc("i")).limit(n)
+    w = Window.orderBy(*by_count, F.asc("i"))
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "skill", "occurrences"
     )
