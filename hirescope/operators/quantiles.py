@@ -40,6 +40,8 @@ from pyspark.sql import functions as F
 
 BUCKETS = 4096
 SMALL = 1 << 20
+# Grouped quantiles are for a few groups (clusters, seniority levels).
+MAX_GROUPS = 64
 
 
 def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float]) -> list:
@@ -58,6 +60,27 @@ def exact_quantiles_many(df: DataFrame, wanted: dict) -> dict:
         proj.unpersist()
 
 
+def group_quantile(df: DataFrame, group_col: str, column: str, q: float) -> Column:
+    """A column holding the exact ``q`` quantile of ``column`` in the row's group.
+
+    For a grouping with few groups (at most ``MAX_GROUPS``, checked): each
+    group's values become one masked column, and all of them share the passes
+    of ``exact_quantiles_many``, so a group holding most rows is searched like
+    any other and never gathered into one task.  The result is a literal per
+    group, to be used on any frame that has ``group_col``.
+    """
+    groups = [r[0] for r in df.select(group_col).distinct().limit(MAX_GROUPS + 1).collect()]
+    if len(groups) > MAX_GROUPS:
+        raise ValueError(f"{group_col} has more than {MAX_GROUPS} groups")
+    in_group = [F.col(group_col).eqNullSafe(F.lit(g)) for g in groups]
+    masked = df.select(*[F.when(c, F.col(column)).alias(f"_g{i}") for i, c in enumerate(in_group)])
+    got = exact_quantiles_many(masked, {f"_g{i}": [q] for i in range(len(groups))})
+    expr = F.lit(None).cast("double")
+    for i, c in reversed(list(enumerate(in_group))):
+        expr = F.when(c, F.lit(got[f"_g{i}"][0]).cast("double")).otherwise(expr)
+    return expr
+
+
 def _quantiles(df: DataFrame, cols: list, wanted: dict) -> dict:
     vals = {c: F.col(f"_v{i}") for i, c in enumerate(cols)}
     ok = {c: vals[c].isNotNull() & ~F.isnan(vals[c]) for c in cols}

@@ -16,6 +16,7 @@ from ..functions.titles import experience_band, title_category as title_category
 from ..functions.titles import title_level, title_years
 from ..operators import cleaning, profiling, skills as skill_ops
 from ..operators.io import write_parquet
+from ..operators.quantiles import group_quantile
 from ..session import new_work_path, spread
 from ..sources import tables
 
@@ -225,16 +226,17 @@ def category_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def salary_by_seniority(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Jobs, median and mean strict-lakh salary per India seniority level."""
-    jobs = india_jobs_clean(spark, base_dir)
-    return (
-        jobs.groupBy(F.col("experience_required").cast("int").alias("level"))
-        .agg(
-            F.count(F.lit(1)).alias("jobs"),
-            F.round(F.median("salary_num"), 2).alias("median_lakhs"),
-            F.round(F.avg("salary_num"), 2).alias("mean_lakhs"),
-        )
+    """Jobs, median and mean strict-lakh salary per India seniority level.
+
+    Medians are exact, from the grouped rank search over the few levels.
+    """
+    rows = india_jobs_clean(spark, base_dir).select(
+        F.col("experience_required").cast("int").alias("level"), "salary_num"
     )
+    median = group_quantile(rows, "level", "salary_num", 0.5)
+    return rows.groupBy("level").agg(
+        F.count(F.lit(1)).alias("jobs"), F.round(F.avg("salary_num"), 2).alias("mean_lakhs"),
+    ).select("level", "jobs", F.round(median, 2).alias("median_lakhs"), "mean_lakhs")
 
 
 def top_hiring_companies(spark: SparkSession, base_dir: str) -> DataFrame:

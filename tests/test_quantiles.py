@@ -54,3 +54,18 @@ def test_empty_and_single(spark, sizes):
     assert quantiles.exact_quantiles(empty, "x", [0.5]) == [None]
     one = spark.createDataFrame([(None,), (3.5,)], "x double")
     assert quantiles.exact_quantiles(one, "x", [0.0, 0.5, 1.0]) == [3.5, 3.5, 3.5]
+
+
+def test_group_quantile_matches_each_group(spark, sizes):
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(11)
+    # One group holds most rows; one group is all NULL; the NULL group key counts too.
+    rows = [("big", float(x)) for x in rng.normal(50, 10, 500)]
+    rows += [("small", float(x)) for x in rng.normal(5, 1, 7)] + [("empty", None)] * 3 + [(None, 1.0), (None, 3.0)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(4)
+    med = quantiles.group_quantile(df, "g", "x", 0.5)
+    got = {r["g"]: r["m"] for r in df.groupBy("g").agg(F.count(F.lit(1)).alias("n")).select("g", med.alias("m")).collect()}
+    for g in ("big", "small", "empty", None):
+        want = brute([x for k, x in rows if k == g], 0.5)
+        assert (got[g] is None and want is None) or got[g] == pytest.approx(want, rel=1e-12), g
