@@ -69,15 +69,22 @@ def group_quantile(df: DataFrame, group_col: str, column: str, q: float) -> Colu
     any other and never gathered into one task.  The result is a literal per
     group, to be used on any frame that has ``group_col``.
     """
-    groups = [r[0] for r in df.select(group_col).distinct().limit(MAX_GROUPS + 1).collect()]
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"{group_col} has more than {MAX_GROUPS} groups")
-    in_group = [F.col(group_col).eqNullSafe(F.lit(g)) for g in groups]
-    masked = df.select(*[F.when(c, F.col(column)).alias(f"_g{i}") for i, c in enumerate(in_group)])
-    got = exact_quantiles_many(masked, {f"_g{i}": [q] for i in range(len(groups))})
+    base = df.select(F.col(group_col).alias("_g"), F.col(column).cast("double").alias("_x"))
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        groups = [r[0] for r in base.select("_g").distinct().limit(MAX_GROUPS + 1).collect()]
+        if len(groups) > MAX_GROUPS:
+            raise ValueError(f"{group_col} has more than {MAX_GROUPS} groups")
+        masked = base.select(*[
+            F.when(F.col("_g").eqNullSafe(F.lit(g)), F.col("_x")).alias(f"_v{i}") for i, g in enumerate(groups)
+        ])
+        names = [f"g{i}" for i in range(len(groups))]
+        got = _quantiles(masked, names, {n: [q] for n in names})
+    finally:
+        base.unpersist()
     expr = F.lit(None).cast("double")
-    for i, c in reversed(list(enumerate(in_group))):
-        expr = F.when(c, F.lit(got[f"_g{i}"][0]).cast("double")).otherwise(expr)
+    for i, g in reversed(list(enumerate(groups))):
+        expr = F.when(F.col(group_col).eqNullSafe(F.lit(g)), F.lit(got[f"g{i}"][0]).cast("double")).otherwise(expr)
     return expr
 
 
