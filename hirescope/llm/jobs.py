@@ -10,14 +10,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.llm.bpe import decode_ids, default_tokenizer, encode_texts
 from hirescope.llm.exact_dedup import exact_duplicates
+from hirescope.llm.mixing import words_taken
 from hirescope.llm.quality import quality_verdicts
+from hirescope.llm.sharding import assign_shards
+from hirescope.llm.token_files import read_token_files, write_token_files
+from hirescope.llm.urls import Rule, judge_urls
+from hirescope.llm.word_pieces import count_pieces
+
+SITE_RULES = [
+    Rule("org/", "allow"),
+    Rule("example.org/es/", "block"),
+    Rule("example.org/en/1", "block"),
+    Rule("com/fr/", "allow"),
+    Rule("com/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents spread over 40 shards whose row counts differ by one at most."""
+    placed = assign_shards(_table(spark, base_dir, "documents"), shards=40)
+    columns = [F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")]
+    return placed.select("doc_id", "size", "text_crc32", *columns)
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's tokens and the text they decode to, as counts and digests."""
+    tokenizer = default_tokenizer("word_bpe_49k.json")
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    both = decode_ids(encode_texts(docs, tokenizer).select("doc_id", "ids"), tokenizer)
+    return both.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages may be used, by their URL alone."""
+    judged = judge_urls(_table(spark, base_dir, "pages").select("page_id", "url"), SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document a weighted mix of all sources takes."""
+    taken = words_taken(_table(spark, base_dir, "documents"))
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def piece_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words and greedy word pieces of every document."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    return count_pieces(docs, default_tokenizer("byte_bpe_50k.json")).select("doc_id", "n_words", "n_pieces")
+
+
+def token_file_contents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the written token files hold of each document, read back from them."""
+    files = write_token_files(_table(spark, base_dir, "documents"), default_tokenizer("byte_bpe_50k.json"))
+    read = read_token_files(files)
+    return read.select("doc_id", "start", F.floor(F.octet_length("tokens") / 4).alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
 def duplicate_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents repeat another's text, white space aside, and which row of each group stays."""
     return exact_duplicates(_table(spark, base_dir, "documents"))
