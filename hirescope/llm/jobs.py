@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hirescope.llm.bpe import decode_ids, default_tokenizer, encode_texts
 from hirescope.llm.exact_dedup import exact_duplicates
 from hirescope.llm.mixing import words_taken
+from hirescope.llm.near_duplicates import near_duplicates
 from hirescope.llm.quality import quality_verdicts
 from hirescope.llm.sharding import assign_shards
 from hirescope.llm.token_files import read_token_files, write_token_files
@@ -87,3 +88,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     judged = quality_verdicts(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "score")
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents whose three-word shingles are at least 90% alike, grouped by their least id."""
+    return near_duplicates(_table(spark, base_dir, "documents"), width=3, percent=90)
