@@ -14,6 +14,7 @@ from hirescope.llm.bpe import decode_ids, default_tokenizer, encode_texts
 from hirescope.llm.exact_dedup import exact_duplicates
 from hirescope.llm.mixing import words_taken
 from hirescope.llm.near_duplicates import near_duplicates
+from hirescope.llm.privacy import KINDS, find_personal_data, fit_potentials
 from hirescope.llm.quality import quality_verdicts
 from hirescope.llm.sharding import assign_shards
 from hirescope.llm.token_files import read_token_files, write_token_files
@@ -93,3 +94,15 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents whose three-word shingles are at least 90% alike, grouped by their least id."""
     return near_duplicates(_table(spark, base_dir, "documents"), width=3, percent=90)
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the pattern matches, and all spans."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, fit_potentials(docs))
+    kinds = F.array(*map(F.lit, KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in KINDS]
+    every = F.sort_array(F.concat("known", "added"))
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("known")), 256).alias("base_sha256"), listed(every).alias("spans"))
