@@ -18,7 +18,9 @@ import re
 from array import array
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -27,6 +29,9 @@ from tokenizers import Tokenizer, models
 REMEMBERED = 300_000
 #: Byte-level vocabularies write white space as these characters.
 SPACES = set("ĠĉĊċČč")
+#: Letters whose runs are one word to every tokenizer here, when plain ASCII or white space follows.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+PLAIN_WORD = rf"[{LETTERS}]++(?![^\x00-\x7F])"
 
 
 class Remembered(dict):
@@ -43,6 +48,20 @@ class Remembered(dict):
         return value
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The byte each character of a byte-level vocabulary stands for: printable ones themselves, the rest from U+0100 on."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
+
+
+def plain_letters(normalize) -> dict[int, str]:
+    """What a space and each letter up to U+00FF become, normalised, in a byte-level vocabulary's alphabet."""
+    shown = {byte: character for character, byte in byte_alphabet().items()}
+    letters = [c for c in map(chr, range(256)) if c.isalpha() or c == " "]
+    return {ord(c): "".join(map(shown.__getitem__, normalize(c).encode())) for c in letters}
+
+
 def id_lists(rows: list[bytes]) -> pa.Array:
     """An Arrow array of int lists from each row's ids as 32-bit integers."""
     offsets = array("i", [0])
@@ -55,7 +74,7 @@ def id_lists(rows: list[bytes]) -> pa.Array:
 class FragmentEncoder:
     """Encodes whole texts with a tokenizer file whose tokens never hold white space."""
 
-    fragments = staticmethod(re.compile(r"[^\x20\x09-\x0D]+").findall)
+    fragments = staticmethod(re.compile(PLAIN_WORD + r"|[^\x20\x09-\x0D]+").findall)
 
     def __init__(self, tokenizer_file: str):
         with open(tokenizer_file, encoding="utf-8") as f:
@@ -75,6 +94,7 @@ class FragmentEncoder:
         self.finished_ids = Remembered(lambda piece: self._ids(self.tokenizer.model, piece))
         self.unfinished_ids = Remembered(lambda piece: self._ids(unfinished, piece))
         self.ids = Remembered(self.fragment_ids)
+        self.plain = plain_letters(self.tokenizer.normalizer.normalize_str)
         self.tokens = {i: token for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
 
     @staticmethod
@@ -83,6 +103,8 @@ class FragmentEncoder:
 
     def fragment_ids(self, fragment: str) -> bytes:
         """Ids of a text without white space, as 32-bit integers."""
+        if fragment.isalpha() and max(fragment) <= "ÿ":
+            return self.word_ids(fragment.translate(self.plain))
         if any(token in fragment for token in self.special):
             return array("I", self.tokenizer.encode(fragment, add_special_tokens=False).ids).tobytes()
         normal = self.tokenizer.normalizer.normalize_str(fragment)
@@ -117,13 +139,23 @@ class SpacedEncoder:
     """
 
     space = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-    fragments = staticmethod(re.compile(f"[{space}]*[^{space}]+|[{space}]+").findall)
+    fragments = staticmethod(re.compile(f" ?{PLAIN_WORD}|[{space}]*[^{space}]+|[{space}]+").findall)
 
     def __init__(self, tokenizer_file: str):
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        self.ids = Remembered(lambda part: array("I", tokenizer.encode(part, add_special_tokens=False).ids).tobytes())
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.plain = plain_letters(str)
+        self.ids = Remembered(self.fragment_ids)
+
+    def fragment_ids(self, fragment: str) -> bytes:
+        """Ids of one fragment as 32-bit integers."""
+        if fragment.removeprefix(" ").isalpha() and max(fragment) <= "ÿ":
+            found = [token.id for token in self.model.tokenize(fragment.translate(self.plain))]
+        else:
+            found = self.tokenizer.encode(fragment, add_special_tokens=False).ids
+        return array("I", found).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as 32-bit integers; a null text has none."""
@@ -155,7 +187,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_column: str = "text"
         known = encoder(tokenizer_file)
         return id_lists([known.encode(text) for text in texts.to_pylist()])
 
-    return docs.withColumn(into, encode(F.col(text_column)))
+    # So marked, the planner never merges this step into later ones and encodes once for each use.
+    return docs.withColumn(into, encode.asNondeterministic()(F.col(text_column)))
 
 
 def decode_ids(docs: DataFrame, tokenizer_file: str, id_column: str = "ids", into: str = "decoded") -> DataFrame:
@@ -164,6 +197,7 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, id_column: str = "ids", int
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         known = encoder(tokenizer_file)
-        return pa.array([known.decode(ids or []) for ids in lists.to_pylist()], pa.string())
+        ids, ends = lists.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+        return pa.array([known.decode(part.tolist()) for part in np.split(ids, ends[:-1])][: len(lists)], pa.string())
 
     return docs.withColumn(into, decode(F.col(id_column)))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.llm.bpe import Remembered
+from hirescope.llm.bpe import Remembered, byte_alphabet
 from hirescope.llm.text import WORD
 
 
@@ -71,13 +71,6 @@ class PieceCounter:
         return pieces
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The byte each character of a byte-level vocabulary stands for: printable ones themselves, the rest from U+0100 on."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
-
-
 @lru_cache(maxsize=2)
 def word_counts(tokenizer_file: str) -> Remembered:
     """Pieces by word for a byte-level vocabulary, whose pieces that begin a word begin with a space."""
