@@ -24,7 +24,8 @@ MAX_YEARS = 20.0
 
 
 def _group(text: Column, pattern: str, idx: int = 1) -> Column:
-    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, idx).try_cast("double"))
+    # No match gives an empty string, which casts to NULL.
+    return F.regexp_extract(text, pattern, idx).try_cast("double")
 
 
 def description_years(c: Column | str) -> Column:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -76,8 +77,13 @@ def fit_kmeans_sweep(points: DataFrame, ks, starts: int = 10, max_iter: int = 30
         return k, KMeansFit(model, float(model.summary.trainingCost), seed + i)
 
     jobs = [(int(k), i) for k in ks for i in range(starts)]
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(jobs)))) as pool:
-        results = list(pool.map(one, jobs))
+    # One cached copy serves all fits; without it each fit would cache its own.
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(jobs)))) as pool:
+            results = list(pool.map(one, jobs))
+    finally:
+        points.unpersist()
     best: dict = {}
     for k, fit in results:
         if k not in best or (fit.inertia, fit.seed) < (best[k].inertia, best[k].seed):
@@ -237,8 +243,28 @@ def experience_box(labelled: DataFrame, by: str = "cluster_label", col: str = "e
 
 # --- silhouette --------------------------------------------------------------
 
-def _silhouette_partition(points: np.ndarray, labels: np.ndarray):
-    def run(batches):
+def silhouette(df: DataFrame, sample: int = 5000, seed: int = 42, key_cols=("source", "posting_id"),
+               features_col: str = "features", cluster_col: str = "cluster") -> DataFrame:
+    """Mean Euclidean silhouette over a seeded sample of at most ``sample`` rows.
+
+    The sample has a hard size bound, so it is shipped to the tasks as a
+    broadcast array; each task scores its share of the sample rows against it
+    with NumPy, and the scores are averaged by Spark.
+    """
+    spark = df.sparkSession
+    picked = seeded_sample(df.select(*key_cols, features_col, cluster_col), list(key_cols), sample, seed)
+    local = picked.select(features_col, cluster_col).toPandas()
+    n = len(local)
+    if n == 0:
+        return spark.createDataFrame([(None, 0)], "silhouette double, sample_rows bigint")
+    points = np.stack(local[features_col].to_numpy()).astype(float)
+    labels = local[cluster_col].to_numpy()
+    bc_points = spark.sparkContext.broadcast(points)
+    bc_labels = spark.sparkContext.broadcast(labels)
+
+    # All of the scorer travels with the job, so workers need not have this package.
+    def scorer(batches):
+        points, labels = bc_points.value, bc_labels.value
         uniq = np.unique(labels)
         counts = {c: int((labels == c).sum()) for c in uniq}
         for pdf in batches:
@@ -261,30 +287,6 @@ def _silhouette_partition(points: np.ndarray, labels: np.ndarray):
             s = np.where(alone | ~np.isfinite(b), 0.0, (b - a) / np.maximum(np.maximum(a, b), 1e-300))
             s = np.where((a == 0) & (b == 0), 0.0, s)
             yield pd.DataFrame({"s": s})
-    return run
-
-
-def silhouette(df: DataFrame, sample: int = 5000, seed: int = 42, key_cols=("source", "posting_id"),
-               features_col: str = "features", cluster_col: str = "cluster") -> DataFrame:
-    """Mean Euclidean silhouette over a seeded sample of at most ``sample`` rows.
-
-    The sample has a hard size bound, so it is shipped to the tasks as a
-    broadcast array; each task scores its share of the sample rows against it
-    with NumPy, and the scores are averaged by Spark.
-    """
-    spark = df.sparkSession
-    picked = seeded_sample(df.select(*key_cols, features_col, cluster_col), list(key_cols), sample, seed)
-    local = picked.select(features_col, cluster_col).toPandas()
-    n = len(local)
-    if n == 0:
-        return spark.createDataFrame([(None, 0)], "silhouette double, sample_rows bigint")
-    points = np.stack(local[features_col].to_numpy()).astype(float)
-    labels = local[cluster_col].to_numpy()
-    bc_points = spark.sparkContext.broadcast(points)
-    bc_labels = spark.sparkContext.broadcast(labels)
-
-    def scorer(batches):
-        yield from _silhouette_partition(bc_points.value, bc_labels.value)(batches)
 
     parts = max(1, min(64, n // 250))
     rows = picked.select(F.col(features_col).alias("features"), F.col(cluster_col).alias("cluster")).repartition(parts)

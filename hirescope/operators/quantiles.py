@@ -7,7 +7,8 @@ aggregate.  For a salary column over billions of rows, that map has no bound.
 Here each quantile is a search for the values at two ranks (the neighbours of
 the interpolation position ``(n - 1) * q``), run as a few grouped aggregations:
 
-1. one pass counts the non-NULL values of every column and finds their range;
+1. one pass counts the non-NULL values of every column, sets infinities apart
+   and finds the range of the finite ones;
 2. each following pass splits every open window into ``BUCKETS`` equal-width
    buckets and counts rows, minimum and maximum per bucket (a hash aggregate
    with a map-side partial phase; a running count over the bucket table
@@ -15,9 +16,8 @@ the interpolation position ``(n - 1) * q``), run as a few grouped aggregations:
    holding the rank becomes the next window, bounded by its own minimum and
    maximum, so a window's rows are exactly the rows whose value lies between
    its bounds;
-3. a window is settled when all its values are equal, or, once it holds at
-   most ``SMALL`` rows, by ranking those rows in a window per search (searches
-   on the same column and window share one scan and one ranking).
+3. a window is settled when all its values are equal.  A window's lowest and
+   highest values fall in different buckets, so every pass shrinks it.
 
 Bucket numbers are a monotone function of the value, so the windows are
 ranges of the ordered values and the ranks stay exact.  Every pass reads the
@@ -39,7 +39,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
-SMALL = 1 << 20
 # Grouped quantiles are for a few groups (clusters, seniority levels).
 MAX_GROUPS = 64
 
@@ -91,16 +90,20 @@ def group_quantile(df: DataFrame, group_col: str, column: str, q: float) -> Colu
 def _quantiles(df: DataFrame, cols: list, wanted: dict) -> dict:
     vals = {c: F.col(f"_v{i}") for i, c in enumerate(cols)}
     ok = {c: vals[c].isNotNull() & ~F.isnan(vals[c]) for c in cols}
+    finite = {c: ~vals[c].isin(-math.inf, math.inf) for c in cols}
     first = df.agg(*[
         agg for i, c in enumerate(cols) for agg in (
             F.count_if(ok[c]).alias(f"n{i}"),
-            F.min(F.when(ok[c], vals[c])).alias(f"lo{i}"),
-            F.max(F.when(ok[c], vals[c])).alias(f"hi{i}"),
+            F.count_if(vals[c] == F.lit(-math.inf)).alias(f"under{i}"),
+            F.count_if(vals[c] == F.lit(math.inf)).alias(f"over{i}"),
+            F.min(F.when(ok[c] & finite[c], vals[c])).alias(f"lo{i}"),
+            F.max(F.when(ok[c] & finite[c], vals[c])).alias(f"hi{i}"),
         )
     ]).first()
 
     # One search per (column, rank); ranks are 0-based among the column's values.
     searches = {}
+    found = {}
     plans = {}
     for i, c in enumerate(cols):
         n = first[f"n{i}"]
@@ -112,11 +115,16 @@ def _quantiles(df: DataFrame, cols: list, wanted: dict) -> dict:
             pos = (n - 1) * float(q)
             lower, higher = math.floor(pos), math.ceil(pos)
             plans[c].append((pos, lower, higher))
+            under, over = first[f"under{i}"], first[f"over{i}"]
             for r in (lower, higher):
+                if r < under or r >= n - over:
+                    found[(c, r)] = -math.inf if r < under else math.inf
+                    continue
                 searches.setdefault((c, r), {
-                    "lo": float(first[f"lo{i}"]), "hi": float(first[f"hi{i}"]), "below": 0, "rows": n,
+                    "lo": float(first[f"lo{i}"]), "hi": float(first[f"hi{i}"]), "below": under,
+                    "rows": n - under - over,
                 })
-    found = _search(df, vals, ok, searches)
+    found |= _search(df, vals, ok, searches)
 
     out = {}
     for c in cols:
@@ -147,10 +155,6 @@ def _search(df: DataFrame, vals: dict, ok: dict, searches: dict) -> dict:
                 open_keys.append(key)
         if not open_keys:
             return found
-        small = [k for k in open_keys if searches[k]["rows"] <= SMALL]
-        if small:
-            _settle_small(df, vals, ok, searches, small, found)
-            continue
         _narrow(df, vals, ok, searches, open_keys)
 
 
@@ -186,7 +190,10 @@ def _narrow(df: DataFrame, vals: dict, ok: dict, searches: dict, keys: list) ->
     entries = []
     for w, ((column, lo, hi, _), _) in enumerate(windows):
         x = vals[column]
-        bucket = F.least(F.floor((x - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(BUCKETS))), F.lit(BUCKETS - 1))
+        # Halves keep the width of a window over most of the double range finite.
+        part = 0.5 if math.isinf(hi - lo) else 1.0
+        share = (x * F.lit(part) - F.lit(lo * part)) / F.lit(hi * part - lo * part)
+        bucket = F.least(F.floor(share * F.lit(float(BUCKETS))), F.lit(BUCKETS - 1))
         entries.append(F.when(_in_window(vals, ok, column, lo, hi), F.struct(
             F.lit(w).alias("w"), bucket.cast("int").alias("b"), x.alias("x"))))
     buckets = (
@@ -206,21 +213,6 @@ def _narrow(df: DataFrame, vals: dict, ok: dict, searches: dict, keys: list) ->
     for r in chosen:
         for key in _assign(windows, r["w"], r["target"]):
             s = searches[key]
+            if r["rows"] >= s["rows"]:
+                raise ArithmeticError(f"the search for rank {key[1]} of {key[0]} does not narrow")
             searches[key] = {"lo": r["lo"], "hi": r["hi"], "below": s["below"] + r["before"], "rows": r["rows"]}
-
-
-def _settle_small(df: DataFrame, vals: dict, ok: dict, searches: dict, keys: list, found: dict) -> None:
-    # Each window holds at most SMALL rows, so a window's rows form a bounded group.
-    windows = _windows(searches, keys)
-    entries = [
-        F.when(_in_window(vals, ok, column, lo, hi), F.struct(F.lit(w).alias("w"), vals[column].alias("x")))
-        for w, ((column, lo, hi, _), _) in enumerate(windows)
-    ]
-    rows = df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")).select("e.w", "e.x")
-    rank = F.row_number().over(Window.partitionBy("w").orderBy("x")) - 1
-    picked = rows.select("w", "x", rank.alias("r")).where(
-        F.array_contains(_targets(windows)[F.col("w")], F.col("r"))
-    ).collect()
-    for r in picked:
-        for key in _assign(windows, r["w"], r["r"]):
-            found[key] = r["x"]

@@ -231,12 +231,22 @@ def score_requests(df: DataFrame, model: SalaryModel) -> DataFrame:
     return s.withColumn("predicted_salary", F.greatest(F.lit(0.0), F.round(pred, 2)))
 
 
+def one_decimal(x: Column) -> Column:
+    """A number from 0 to 20 as text with one decimal, rounded from its exact binary value, ties to even."""
+    one = 1 << 58
+    tenths = ((x - F.floor(x)) * F.lit(float(one))).cast("long") * 10
+    digit, rest = F.shiftright(tenths, 58), tenths % one
+    up = (rest > one // 2) | ((rest == one // 2) & (digit % 2 == 1))
+    rounded = F.floor(x) * 10 + digit + up.cast("int")
+    return F.concat_ws(".", F.floor(rounded / 10), rounded % 10)
+
+
 def interpretation() -> Column:
     """A readable sentence for a scored request."""
     market = F.when(F.col("location_used") == "global", F.lit("Global")).otherwise(F.lit("India"))
     return F.format_string(
-        "With %.1f yr(s) experience, %d skill(s), %s market, %s → Predicted Salary: ₹%.2f Lakhs p.a.",
-        F.col("experience_used"), F.col("skills_count_used"), market, F.col("job_category_used"),
+        "With %s yr(s) experience, %d skill(s), %s market, %s → Predicted Salary: ₹%.2f Lakhs p.a.",
+        one_decimal(F.col("experience_used")), F.col("skills_count_used"), market, F.col("job_category_used"),
         F.col("predicted_salary"),
     )
 

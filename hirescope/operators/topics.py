@@ -21,8 +21,11 @@ def tfidf_vectors(docs: DataFrame, vocab_rows: list, terms_col: str = "terms") -
     return Normalizer(p=2.0, inputCol="_w", outputCol="tfidf").transform(scaled).drop("_tf", "_w")
 
 
-def fit_topics(docs: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 100) -> DataFrame:
-    """Add ``topic`` to ``docs`` (doc_key, id_str, clean_text); NULL where the text is NULL."""
+def fit_topics(docs: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 100) -> tuple[DataFrame, DataFrame]:
+    """Add ``topic`` to ``docs`` (doc_key, id_str, clean_text); NULL where the text is NULL.
+
+    Also returns the centroids as a written table of ``topic, term, weight``.
+    """
     docs = with_terms(docs.repartition("doc_key"), "clean_text")
     with_text = docs.where(F.col("clean_text").isNotNull())
     _, vocab, _ = tfidf_vocabulary(with_text.select("doc_key", "clean_text"))
@@ -31,7 +34,10 @@ def fit_topics(docs: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 100)
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="tfidf", predictionCol="topic")
     model = km.fit(vectors)
     all_docs = docs.withColumn("terms", F.coalesce("terms", F.array().cast("array<string>")))
+    weights = [(t, r["term"], float(w)) for t, center in enumerate(model.clusterCenters()) for r, w in zip(vocab_rows, center)]
+    centroids = cut_lineage(docs.sparkSession.createDataFrame(weights, "topic int, term string, weight double"), "topic-centroids")
     scored = model.transform(tfidf_vectors(all_docs, vocab_rows))
-    return scored.withColumn(
+    scored = scored.withColumn(
         "topic", F.when(F.col("clean_text").isNotNull(), F.col("topic").cast("int"))
     ).drop("tfidf")
+    return scored, centroids

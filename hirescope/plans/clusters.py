@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from ..functions.skills import skills_list
 from ..operators import clustering as cl
 from ..operators import features as feat
-from ..operators.io import write_csv, write_parquet
+from ..operators.io import CSV_OPTIONS, write_parquet
 from ..operators.sampling import seeded_sample
 from ..operators.skills import skill_counts_by, top_k_per_group
 from ..session import cut_lineage, new_work_path
-from .jobs import clustering_rows, jobs_table
+from .jobs import clustering_rows, jobs_table, once_per_feeds
 
 KEY = ("source", "posting_id")
 
@@ -35,7 +35,8 @@ def job_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _stand_in_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clustering_rows(spark, base_dir).withColumn("cluster", cl.stand_in_cluster())
+    # Written once: the profiles read the rows several times and would parse the feeds each time.
+    return cut_lineage(clustering_rows(spark, base_dir).withColumn("cluster", cl.stand_in_cluster()), "clustering-rows")
 
 
 def cluster_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def cluster_top_skills(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cluster_skill_presence(spark: SparkSession, base_dir: str, top_n: int = 15) -> DataFrame:
     """Share of each cluster name's jobs listing each of the 15 top skills."""
-    jobs = jobs_table(spark, base_dir)
+    jobs = cut_lineage(jobs_table(spark, base_dir))
     enc = feat.fit_job_features(jobs)
     matrix = feat.job_feature_matrix(jobs, encoder=enc).withColumn("cluster", cl.stand_in_cluster())
     labelled = cl.label_rows(matrix)
@@ -176,17 +177,33 @@ def clustered_jobs(spark: SparkSession, base_dir: str, k: int = 4, starts: int =
     return labelled, fit
 
 
+def named_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The jobs with cluster and name of the k = 4 fit, written once for all profiles of the fit."""
+    build = lambda: cut_lineage(clustered_jobs(spark, base_dir)[0].drop("features"), "named-jobs")
+    return once_per_feeds(spark, base_dir, "named-jobs", build)
+
+
+def fitted_label_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Jobs, share, mean experience and salary per cluster name of the k = 4 fit, in career order."""
+    return cl.label_summary(named_jobs(spark, base_dir))
+
+
+def fitted_experience_box(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box-plot statistics of experience per cluster name of the k = 4 fit."""
+    return cl.experience_box(named_jobs(spark, base_dir))
+
+
 def job_clustering_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean, merge, encode, cluster (k = 4, ten starts), name and write the jobs.
 
-    Writes the labelled jobs as a table and as one UTF-8 CSV file, and a run
+    Writes the labelled jobs as a table and as UTF-8 CSV part files with headers, and a run
     summary table (rows per source, feature count, silhouette, inertia).
     """
     labelled, fit = clustered_jobs(spark, base_dir)
     out = labelled.select(*KEY, "job_title", "skills", "salary_num", "experience_required", "cluster",
                           "cluster_label", "features")
     table = write_parquet(out, new_work_path(spark, "jobs_clustered"))
-    write_csv(table, new_work_path(spark, "jobs_clustered") + ".csv", CLUSTERED_CSV_COLUMNS, order_by=list(KEY))
+    table.select(*CLUSTERED_CSV_COLUMNS).write.options(**CSV_OPTIONS).csv(new_work_path(spark, "jobs_clustered_csv"))
     write_parquet(_run_summary(table, fit), new_work_path(spark, "clustering_run_summary"))
     return table.select(*KEY, "job_title", "skills", "salary_num", "experience_required", "cluster",
                         "cluster_label")

@@ -17,7 +17,7 @@ from ..functions.titles import title_level, title_years
 from ..operators import cleaning, profiling, skills as skill_ops
 from ..operators.io import write_parquet
 from ..operators.quantiles import group_quantile
-from ..session import new_work_path, spread
+from ..session import input_version, new_work_path, spread
 from ..sources import tables
 
 
@@ -28,8 +28,8 @@ def _feeds(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 def jobs_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The merged jobs table of both feeds (see ``cleaning.jobs_from_feeds``).
 
-    The feeds are spread over the cluster's cores before the per-row parsing
-    when the files come in fewer pieces than there are cores.
+    The feeds are repartitioned before the per-row parsing if the session asks
+    for it (see ``session.spread``).
     """
     india, global_ = _feeds(spark, base_dir)
     india = spread(india.select("posting_id", "title", "skills", "salary"))
@@ -37,6 +37,18 @@ def jobs_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.jobs_from_feeds(india, global_)
 
 
+_KEPT: dict = {}
+
+
+def once_per_feeds(spark: SparkSession, base_dir: str, name: str, build):
+    """``build()``, kept for this application until a file of either feed changes."""
+    key = (spark.sparkContext.applicationId, base_dir, name)
+    version = input_version(*_feeds(spark, base_dir))
+    if key not in _KEPT or _KEPT[key][0] != version:
+        _KEPT[key] = version, build()
+    return _KEPT[key][1]
+
+
 def clustering_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merged jobs with a salary figure: the rows that clustering works on."""
     return jobs_table(spark, base_dir).where(F.col("salary_num").isNotNull())

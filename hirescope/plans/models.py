@@ -17,17 +17,9 @@ from ..operators.io import write_parquet
 from ..operators.profiling import describe_numeric
 from ..session import cut_lineage, new_work_path, spread
 from ..sources import tables
-from .jobs import jobs_table
+from .jobs import jobs_table, once_per_feeds
 
 KEY = ("source", "posting_id")
-_MODELS: dict = {}
-
-
-def _memo(spark: SparkSession, base_dir: str, name: str, build):
-    key = (spark.sparkContext.applicationId, base_dir, name)
-    if key not in _MODELS:
-        _MODELS[key] = build()
-    return _MODELS[key]
 
 
 # --- salary model ------------------------------------------------------------
@@ -75,7 +67,7 @@ def trained_salary_model(spark: SparkSession, base_dir: str) -> reg.SalaryModel:
         model, metrics = _train_salary(spark, base_dir)
         model.metrics = [tuple(r) for r in metrics.collect()]
         return model
-    return _memo(spark, base_dir, "salary", build)
+    return once_per_feeds(spark, base_dir, "salary", build)
 
 
 def salary_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,9 +161,9 @@ def salary_curve(spark: SparkSession, base_dir: str, skills: int = 5, location:
 
 def salary_model_on_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """The salary model trained on clustered jobs, with cluster names as category."""
-    from .clusters import job_clustering_run
+    from .clusters import named_jobs
 
-    clustered = job_clustering_run(spark, base_dir)
+    clustered = named_jobs(spark, base_dir)
     _, metrics = _train_salary(spark, base_dir, clustered)
     return metrics
 
@@ -193,7 +185,7 @@ def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _classifier_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _memo(spark, base_dir, "category_split", lambda: cut_lineage(
+    return once_per_feeds(spark, base_dir, "category_split", lambda: cut_lineage(
         sampling.stratified_split(cut_lineage(category_features(spark, base_dir)), ["posting_id"], "category", 0.2, 42)
     ))
 
@@ -209,7 +201,7 @@ def trained_category_tree(spark: SparkSession, base_dir: str) -> clf.CategoryTre
         split = _classifier_split(spark, base_dir)
         train = split.where(F.col("split") == "train")
         return clf.fit_category_tree(train, clf.class_weights(train))
-    return _memo(spark, base_dir, "category_tree", build)
+    return once_per_feeds(spark, base_dir, "category_tree", build)
 
 
 def category_model_training(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -260,8 +260,8 @@ def posts_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_parquet(scored_posts(spark, base_dir), new_work_path(spark, "posts"))
 
 
-def topic_clusters(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 42) -> DataFrame:
-    """Topic (0 .. k-1) of every organic post from k-means on its TF-IDF vector.
+def fitted_topics(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Organic posts with the topic k-means gives their TF-IDF vectors, and the topics' centroids.
 
     The vocabulary (at most 500 terms with their IDF) is the only thing taken to
     the driver; vectors are built in the JVM by a fixed-vocabulary
@@ -274,4 +274,17 @@ def topic_clusters(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 4
         raise ValueError("k must be between 2 and 8")
     posts = tables.with_row_key(_posts(spark, base_dir)).where(is_organic())
     docs = posts.select(F.col(tables.ROW_KEY_COL).alias("doc_key"), "id_str", "clean_text")
-    return fit_topics(docs, k, seed).select("id_str", "topic")
+    return fit_topics(docs, k, seed)
+
+
+def topic_clusters(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 42) -> DataFrame:
+    """Topic (0 .. k-1) of every organic post; NULL for posts without text."""
+    return fitted_topics(spark, base_dir, k, seed)[0].select("id_str", "topic")
+
+
+def fitted_topic_terms(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` heaviest centroid terms of each fitted topic, with the number of its posts."""
+    posts, centroids = fitted_topics(spark, base_dir)
+    sizes = posts.where(F.col("topic").isNotNull()).groupBy("topic").agg(F.count(F.lit(1)).alias("posts"))
+    ranked = top_k_per_group(centroids, ["topic"], [F.desc("weight"), F.asc("term")], n)
+    return ranked.join(sizes, "topic").select("topic", "posts", "rank", "term", "weight")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,15 +47,20 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer tasks.
+    """Repartition rows before heavy parsing, where the session asks for it.
 
-    A table stored as one large row group is read by a single task; per-row
-    work that is heavy (regular expressions, tokenising long texts) then runs
-    on one core.  When the input already has at least as many partitions as
-    the cluster has cores, as a large table does, this is a no-op and adds no
-    shuffle.
+    A table stored as one large row group is read by a single task.  Setting
+    ``spark.hirescope.parse.partitions`` to a number deals its rows over so many
+    tasks; left unset, which is right for tables of many files, nothing moves.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get("spark.hirescope.parse.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df
+
+
+def input_version(*tables: DataFrame) -> tuple:
+    """What identifies the stored files behind some tables: their number, paths and times."""
+    marks = []
+    for table in tables:
+        files = table.select("_metadata.file_path", "_metadata.file_modification_time").distinct()
+        marks.append(tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("*"))).first()))
+    return tuple(marks)

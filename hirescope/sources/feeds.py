@@ -96,7 +96,7 @@ def ingest_global_feed(spark: SparkSession, path: str, out_path: str, fmt: str =
 def post_problems() -> Column:
     """Semicolon-separated reasons a post breaks the table's rules; NULL if none."""
     checks = [
-        ("id_str missing or not digits", F.col("id_str").isNull() | ~F.col("id_str").rlike(r"^[0-9]+$")),
+        ("id_str missing or not digits", F.col("id_str").isNull() | ~F.col("id_str").rlike(r"\A[0-9]+\z")),
         ("created_at missing", F.col("created_at").isNull()),
         ("date_only differs from created_at", ~F.col("date_only").eqNullSafe(F.to_date("created_at"))),
         ("negative count", (F.col("favorite_count") < 0) | (F.col("retweet_count") < 0) | (F.col("reply_count") < 0)),

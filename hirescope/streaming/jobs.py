@@ -22,14 +22,14 @@ from ..operators import regression as reg
 from ..sources.tables import SCHEMAS
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1000) -> DataFrame:
     """Stream the Parquet table ``name`` under ``base_dir`` (files in arrival order)."""
     return stream_files(spark, f"{base_dir.rstrip('/')}/{name}.parque[t]", SCHEMAS[name],
                         base_path=base_dir, files_per_trigger=files_per_trigger)
 
 
 def stream_files(spark: SparkSession, path: str, schema, base_path: str | None = None,
-                 files_per_trigger: int = 1) -> DataFrame:
+                 files_per_trigger: int = 1000) -> DataFrame:
     """Stream Parquet files under ``path`` (a folder or a glob) with an explicit schema."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     if base_path:

@@ -20,11 +20,9 @@ def brute(values, q):
     return a if lo == hi or a == b else (hi - pos) * a + (pos - lo) * b
 
 
-@pytest.fixture(params=[(4096, 1 << 20), (4, 3)], ids=["direct", "narrowing"])
+@pytest.fixture(params=[4096, 4], ids=["wide", "narrow"])
 def sizes(request, monkeypatch):
-    buckets, small = request.param
-    monkeypatch.setattr(quantiles, "BUCKETS", buckets)
-    monkeypatch.setattr(quantiles, "SMALL", small)
+    monkeypatch.setattr(quantiles, "BUCKETS", request.param)
 
 
 def test_matches_sorted_values(spark, sizes):
@@ -69,3 +67,10 @@ def test_group_quantile_matches_each_group(spark, sizes):
     for g in ("big", "small", "empty", None):
         want = brute([x for k, x in rows if k == g], 0.5)
         assert (got[g] is None and want is None) or got[g] == pytest.approx(want, rel=1e-12), g
+
+
+def test_infinities_and_the_whole_double_range(spark, sizes):
+    xs = [-math.inf, -math.inf, -1.7e308, -2.0, 0.0, 5e-324, 3.0, 1.7e308, math.inf]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    ranks = [i / (len(xs) - 1) for i in range(len(xs))]
+    assert quantiles.exact_quantiles(df, "x", ranks) == xs
