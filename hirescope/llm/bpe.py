@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 #: Fragments remembered by each Python worker before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 250_000
 #: Byte-level vocabularies write white space as these characters.
 SPACES = set("ĠĉĊċČč")
 #: Letters whose runs are one word to every tokenizer here, when plain ASCII or white space follows.
@@ -91,8 +91,7 @@ class FragmentEncoder:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         # Fragments that end inside a word have no word end; the same merges apply to them.
         unfinished = models.BPE(vocab=model["vocab"], merges=merges)
-        self.finished_ids = Remembered(lambda piece: self._ids(self.tokenizer.model, piece))
-        self.unfinished_ids = Remembered(lambda piece: self._ids(unfinished, piece))
+        self.finished, self.unfinished = self.tokenizer.model, unfinished
         self.ids = Remembered(self.fragment_ids)
         self.plain = plain_letters(self.tokenizer.normalizer.normalize_str)
         self.tokens = {i: token for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
@@ -115,9 +114,9 @@ class FragmentEncoder:
         out, start = [], 0
         for i in range(1, len(word)):
             if word[i - 1 : i + 1] not in self.pairs:
-                out.append(self.unfinished_ids[word[start:i]])
+                out.append(self._ids(self.unfinished, word[start:i]))
                 start = i
-        out.append(self.finished_ids[word[start:]])
+        out.append(self._ids(self.finished, word[start:]))
         return b"".join(out)
 
     def encode(self, text: str | None) -> bytes:
