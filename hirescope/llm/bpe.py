@@ -27,6 +27,7 @@ from tokenizers import Tokenizer, models
 
 #: Fragments remembered by each Python worker before it starts afresh.
 REMEMBERED = 250_000
+SLICE_ROWS = 500
 #: Byte-level vocabularies write white space as these characters.
 SPACES = set("ĠĉĊċČč")
 #: Letters whose runs are one word to every tokenizer here, when plain ASCII or white space follows.
@@ -35,14 +36,14 @@ PLAIN_WORD = rf"[{LETTERS}]++(?![^\x00-\x7F])"
 
 
 class Remembered(dict):
-    """Values by key, each made once by ``make`` and kept until there are too many."""
+    """Values by key, each made once by ``make`` and kept until there are more than ``most``."""
 
-    def __init__(self, make):
+    def __init__(self, make, most: int = REMEMBERED):
         super().__init__()
-        self.make = make
+        self.make, self.most = make, most
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.most:
             self.clear()
         value = self[key] = self.make(key)
         return value
@@ -55,6 +56,11 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
+def in_slices(column: pa.Array, convert) -> pa.Array:
+    """``convert`` applied to a column some rows at a time, so that few texts are Python objects at once."""
+    return pa.concat_arrays([convert(column.slice(i, SLICE_ROWS)) for i in range(0, max(1, len(column)), SLICE_ROWS)])
+
+
 def plain_letters(normalize) -> dict[int, str]:
     """What a space and each letter up to U+00FF become, normalised, in a byte-level vocabulary's alphabet."""
     shown = {byte: character for character, byte in byte_alphabet().items()}
@@ -94,7 +100,6 @@ class FragmentEncoder:
         self.finished, self.unfinished = self.tokenizer.model, unfinished
         self.ids = Remembered(self.fragment_ids)
         self.plain = plain_letters(self.tokenizer.normalizer.normalize_str)
-        self.tokens = {i: token for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
 
     @staticmethod
     def _ids(model, piece: str) -> bytes:
@@ -123,11 +128,20 @@ class FragmentEncoder:
         """Ids of a whole text as 32-bit integers; a null text has none."""
         return b"".join(map(self.ids.__getitem__, self.fragments(text or "")))
 
+
+class Decoder:
+    """Turns token ids back into text, special tokens included."""
+
+    def __init__(self, tokenizer_file: str):
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer = tokenizer if tokenizer.decoder else None
+        self.tokens = {i: token for token, i in tokenizer.get_vocab(with_added_tokens=True).items()}
+
     def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids, special tokens included."""
-        if self.tokenizer.decoder is None:
-            return " ".join(map(self.tokens.__getitem__, ids))
-        return self.tokenizer.decode(ids, skip_special_tokens=False)
+        """The text of a list of ids."""
+        if self.tokenizer:
+            return self.tokenizer.decode(ids, skip_special_tokens=False)
+        return " ".join(map(self.tokens.__getitem__, ids))
 
 
 class SpacedEncoder:
@@ -173,6 +187,12 @@ def encoder(tokenizer_file: str) -> FragmentEncoder:
     return FragmentEncoder(tokenizer_file)
 
 
+@lru_cache(maxsize=2)
+def decoder(tokenizer_file: str) -> Decoder:
+    """The decoder of a file, made once per Python process."""
+    return Decoder(tokenizer_file)
+
+
 def default_tokenizer(name: str) -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -184,7 +204,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_column: str = "text"
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         known = encoder(tokenizer_file)
-        return id_lists([known.encode(text) for text in texts.to_pylist()])
+        return in_slices(texts, lambda part: id_lists([known.encode(text) for text in part.to_pylist()]))
 
     # So marked, the planner never merges this step into later ones and encodes once for each use.
     return docs.withColumn(into, encode.asNondeterministic()(F.col(text_column)))
@@ -195,8 +215,12 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, id_column: str = "ids", int
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        known = encoder(tokenizer_file)
-        ids, ends = lists.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
-        return pa.array([known.decode(part.tolist()) for part in np.split(ids, ends[:-1])][: len(lists)], pa.string())
+        known = decoder(tokenizer_file)
+
+        def texts(part: pa.Array) -> pa.Array:
+            ids, ends = part.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy())
+            return pa.array([known.decode(own.tolist()) for own in np.split(ids, ends[:-1])][: len(part)], pa.string())
+
+        return in_slices(lists, texts)
 
     return docs.withColumn(into, decode(F.col(id_column)))

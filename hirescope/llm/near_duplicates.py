@@ -37,7 +37,7 @@ BITMAP_BITS = 2048
 #: Groups that hold more shingles are searched as pairs of blocks of this many.
 BLOCK_SHINGLES = 4_000_000
 
-word_hashes = Remembered(xxh3_64_intdigest)
+word_hashes = Remembered(xxh3_64_intdigest, most=50_000)
 
 
 def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
