@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm.bpe import decode_ids, default_tokenizer, encode_texts
+from hirescope.llm.bpe import default_tokenizer, encode_and_decode
 from hirescope.llm.exact_dedup import exact_duplicates
 from hirescope.llm.mixing import repeated_documents
 from hirescope.llm.near_duplicates import near_duplicates
@@ -43,8 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Encode every text and add the text that its tokens decode to."""
-    tokenizer = default_tokenizer("word_bpe_49k.json")
-    return decode_ids(encode_texts(docs.select("doc_id", "source", "lang", "text"), tokenizer).drop("text"), tokenizer)
+    return encode_and_decode(docs.select("doc_id", "source", "lang", "text"), default_tokenizer("word_bpe_49k.json"))
 
 
 STAGES = [

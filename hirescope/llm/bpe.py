@@ -16,6 +16,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 from tokenizers import Tokenizer, models
 
 #: Fragments remembered by each Python worker before it starts afresh.
@@ -224,3 +226,26 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, id_column: str = "ids", int
         return in_slices(lists, texts)
 
     return docs.withColumn(into, decode(F.col(id_column)))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, text_column: str = "text") -> DataFrame:
+    """Replace every whole text by its ``ids`` and by ``decoded``, the text that they stand for.
+
+    One pass does both, so a task needs one Python worker and passes on few rows at
+    a time.  Null and blank texts get an empty list and an empty text.  Other columns
+    stay, but for any called ``ids`` or ``decoded``.
+    """
+    source = docs.drop("ids", "decoded").withColumn("_text", F.col(text_column)).drop(text_column)
+    schema = source.drop("_text").schema.add("ids", ArrayType(IntegerType())).add("decoded", StringType())
+    names = schema.names
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, back = encoder(tokenizer_file), decoder(tokenizer_file)
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                *others, texts = batch.slice(start, SLICE_ROWS).columns
+                ids = [known.encode(text) for text in texts.to_pylist()]
+                decoded = pa.array([back.decode(memoryview(row).cast("I").tolist()) for row in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([*others, id_lists(ids), decoded], names)
+
+    return source.mapInArrow(convert, schema)

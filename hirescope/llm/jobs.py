@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm.bpe import decode_ids, default_tokenizer, encode_texts
+from hirescope.llm.bpe import default_tokenizer, encode_and_decode
 from hirescope.llm.exact_dedup import exact_duplicates
 from hirescope.llm.mixing import words_taken
 from hirescope.llm.near_duplicates import near_duplicates
@@ -43,9 +43,8 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's tokens and the text they decode to, as counts and digests."""
-    tokenizer = default_tokenizer("word_bpe_49k.json")
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
-    both = decode_ids(encode_texts(docs, tokenizer).select("doc_id", "ids"), tokenizer)
+    both = encode_and_decode(docs, default_tokenizer("word_bpe_49k.json"))
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

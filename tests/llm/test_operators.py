@@ -138,6 +138,10 @@ def test_encoding_equals_the_library(docs, none):
         want = library.encode(r["text"] or "", add_special_tokens=False).ids
         assert (r["ids"], r["decoded"]) == (want, library.decode(want, skip_special_tokens=False))
     assert bpe.decode_ids(bpe.encode_texts(none, path), path).count() == 0
+    apart = {r["doc_id"]: (r["ids"], r["decoded"], r["kept"]) for r in bpe.decode_ids(bpe.encode_texts(docs, path), path).collect()}
+    together = bpe.encode_and_decode(docs.withColumn("ids", F.lit("clash")), path)
+    assert {r["doc_id"]: (r["ids"], r["decoded"], r["kept"]) for r in together.collect()} == apart
+    assert bpe.encode_and_decode(none, path).count() == 0
 
 
 def test_piece_counts_equal_greedy_matching(docs):
