@@ -70,14 +70,15 @@ def trained_salary_model(spark: SparkSession, base_dir: str) -> reg.SalaryModel:
     return once_per_feeds(spark, base_dir, "salary", build)
 
 
-def salary_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
+def salary_model_training(spark: SparkSession, base_dir: str, save_to: str | None = None) -> DataFrame:
     """Train the salary model and report rows, MAE, RMSE and R^2 per split.
 
     The model (coefficients, intercept and label codes) is also written as a
-    small table under the shared folder, so other jobs can score with it.
+    small table to ``save_to``, by default a new folder under the shared one;
+    ``saved_salary_model`` loads it in any session.
     """
     model = trained_salary_model(spark, base_dir)
-    write_parquet(salary_model_table(spark, model), new_work_path(spark, "salary_model"))
+    write_parquet(salary_model_table(spark, model), save_to or new_work_path(spark, "salary_model"))
     return spark.createDataFrame(model.metrics, "split string, rows bigint, mae double, rmse double, r2 double")
 
 
@@ -90,6 +91,15 @@ def salary_model_table(spark: SparkSession, model: reg.SalaryModel) -> DataFrame
     return spark.createDataFrame(rows, "kind string, name string, value double")
 
 
+def saved_salary_model(spark: SparkSession, path: str) -> reg.SalaryModel:
+    """The salary model that ``salary_model_training`` wrote to ``path``."""
+    parts = {"coefficient": {}, "intercept": {}, "location_code": {}, "category_code": {}}
+    for row in spark.read.parquet(path).collect():
+        parts[row["kind"]][row["name"]] = row["value"]
+    location, category = (reg.LabelCodes(sorted(parts[k], key=parts[k].get)) for k in ("location_code", "category_code"))
+    return reg.SalaryModel(parts["coefficient"], parts["intercept"]["intercept"], location, category)
+
+
 def salary_model_info(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients and intercept of the trained salary model, to four decimals."""
     model = trained_salary_model(spark, base_dir)
@@ -112,9 +122,12 @@ def salary_model_equation(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame([(model.equation(),)], "model_equation string")
 
 
-def salary_request_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sanitised inputs, predicted salary and a sentence for every salary request."""
-    model = trained_salary_model(spark, base_dir)
+def salary_request_scoring(spark: SparkSession, base_dir: str, model: reg.SalaryModel | None = None) -> DataFrame:
+    """Sanitised inputs, predicted salary and a sentence for every salary request.
+
+    Scores with ``model``, or else with one trained on the jobs under ``base_dir``.
+    """
+    model = model or trained_salary_model(spark, base_dir)
     scored = reg.score_requests(tables.salary_requests(spark, base_dir), model)
     return scored.select(
         "request_id", "experience_used", "skills_count_used", "location_used", "job_category_used",
@@ -204,12 +217,15 @@ def trained_category_tree(spark: SparkSession, base_dir: str) -> clf.CategoryTre
     return once_per_feeds(spark, base_dir, "category_tree", build)
 
 
-def category_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
+def category_model_training(spark: SparkSession, base_dir: str, save_to: str | None = None) -> DataFrame:
     """Fit the tree and report per-class precision, recall and F1 on test rows.
 
-    Also writes the test confusion matrix and the feature importances as tables.
+    Also writes the test confusion matrix and the feature importances as tables,
+    and the tree with its label codes to ``save_to``, by default a new folder
+    under the shared one; ``CategoryTree.load`` reads it in any session.
     """
     tree = trained_category_tree(spark, base_dir)
+    tree.save(spark, save_to or new_work_path(spark, "category_model"))
     test = _classifier_split(spark, base_dir).where(F.col("split") == "test")
     predicted = tree.predict(test)
     confusion = clf.confusion_matrix(predicted, "category", "predicted_category")
@@ -237,21 +253,34 @@ def tree_nodes(spark: SparkSession, base_dir: str, max_depth: int = 3) -> DataFr
                            clf.CLASSES, max_depth)
 
 
-def category_request_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predicted job family and confidence for every classification request."""
+def _scored_categories(spark: SparkSession, base_dir: str, tree: clf.CategoryTree | None) -> DataFrame:
     from ..functions.skills import lexicon_scores, total_skills
 
-    tree = trained_category_tree(spark, base_dir)
+    tree = tree or trained_category_tree(spark, base_dir)
     req = tables.category_requests(spark, base_dir).select(
         "request_id", *lexicon_scores("skills_text"), total_skills("skills_text").alias("total_skills"),
         (F.col("salary_lakh") * 100000.0).alias("salary_num"),
     )
-    return tree.predict(req).select(
+    return tree.predict(req)
+
+
+def category_request_scoring(spark: SparkSession, base_dir: str, tree: clf.CategoryTree | None = None) -> DataFrame:
+    """Predicted job family and confidence for every classification request.
+
+    Scores with ``tree``, or else with one trained on the postings under ``base_dir``.
+    """
+    return _scored_categories(spark, base_dir, tree).select(
         "request_id", "data_score", "engineering_score", "management_score", "total_skills", "salary_num",
         "predicted_category", "confidence",
     )
 
 
+def category_request_probabilities(spark: SparkSession, base_dir: str, tree: clf.CategoryTree | None = None) -> DataFrame:
+    """The probability of every job family for each classification request that can be scored."""
+    scored = _scored_categories(spark, base_dir, tree)
+    return scored.select("request_id", F.explode("probabilities").alias("category", "probability"))
+
+
 def _rule_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
     return category_features(spark, base_dir).withColumn("predicted", clf.rule_prediction())
 
