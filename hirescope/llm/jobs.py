@@ -87,7 +87,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule counts and the keep-or-drop verdict of every document."""
     judged = quality_verdicts(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", "score")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "score", "pair_score")
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -80,6 +80,18 @@ def test_quality_separates_held_out_junk(spark):
     assert all(r["kept"] == (r["doc_id"] % 4 != 0) for r in quality.quality_verdicts(docs, labels).collect())
 
 
+def test_quality_drops_good_words_in_a_bad_order(spark):
+    draw = random.Random(5)
+    vocabulary = [a + b for a in ("gar", "lum", "tes", "vor", "nim") for b in ("den", "tion", "ly", "ers", "ing", "ous")]
+    # Made-up texts: every fourth one stutters, with the same words and word ends as the others.
+    texts = [[w for w in draw.choices(vocabulary, k=60) for _ in range(1 if i % 4 else draw.randint(2, 5))] for i in range(40)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(1, 30) if i % 4], "doc_id long, quality int")
+    got = quality.quality_verdicts(docs, labels).collect()
+    assert not any(r["base_failed"] for r in got)
+    assert all(r["kept"] == (r["doc_id"] % 4 != 0) for r in got)
+
+
 @pytest.mark.parametrize("rows", [0, 5, 1000])
 def test_shards_are_even_and_gapless(spark, rows):
     docs = spark.range(rows).select(F.when(F.col("id") % 10 > 2, F.col("id")).alias("doc_id"), F.col("id").cast("string").alias("text"))
