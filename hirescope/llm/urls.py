@@ -22,8 +22,65 @@ class Rule(NamedTuple):
     verdict: str
 
 
-#: Hosts blocked where no rule fits: ``*`` stands for any run without a slash, ``**`` for any run, ``?`` for one character.
-BLOCKED_GLOBS = ("*adult*/**", "*adult*", "*casino*/**", "*casino*", "*porn*/**", "*porn*")
+class Junk(NamedTuple):
+    """What marks one category of junk sites, as words parted by spaces."""
+
+    #: Blocked anywhere in a host.
+    inside: str
+    #: Blocked in a host only as whole words between dots and hyphens, since longer words hold them too.
+    alone: str
+    #: Blocked as last part of a host.
+    endings: str
+    #: Blocked as whole folder or file name of a path.
+    folders: str
+
+
+JUNK = {
+    "betting": Junk(
+        "casino sportsbook bookmaker jackpot roulette blackjack baccarat gambling freespins slotmachine onlineslots pokies",
+        "bet bets betting poker slots bingo lotto wager togel",
+        "bet casino poker bingo",
+        "casino online-casino betting sportsbook roulette free-spins",
+    ),
+    "pharmacy": Junk(
+        "viagra cialis levitra sildenafil tadalafil tramadol xanax phentermine onlinepharmacy online-pharmacy canadianpharmacy canadian-pharmacy",
+        "pill pills meds steroids rx",
+        "",
+        "viagra cialis levitra buy-viagra buy-cialis online-pharmacy cheap-meds",
+    ),
+    "spam": Junk(
+        "linkfarm link-farm contentfarm content-farm buybacklinks buy-backlinks buyfollowers buy-followers paydayloan payday-loan replicawatch replica-watch getrichquick get-rich-quick",
+        "spam spammer backlinks warez keygen",
+        "",
+        "payday-loans buy-backlinks buy-followers replica-watches get-rich-quick keygen warez",
+    ),
+    "advertising and tracking": Junk(
+        "adserver ad-server adservice adclick doubleclick popunder popads clickbank clicktrack trackingpixel tracking-pixel",
+        "ad ads advert adverts banners popup popups tracker trackers tracking",
+        "",
+        "adserver adclick popunder tracking-pixel clicktrack",
+    ),
+    "adult": Junk(
+        "adult porn hentai camgirl sexcam sexchat escortservice escort-service",
+        "sex sexy xxx nude nudes nsfw milf escorts erotic",
+        "adult porn sex sexy xxx",
+        "porn xxx sex-cams hentai nsfw",
+    ),
+}
+
+
+def junk_globs(junk: Junk) -> list[str]:
+    """Globs over host and path that find a category's sites."""
+    return [
+        *(f"*{word}**" for word in junk.inside.split()),
+        *(f"{before}{word}{after}**" for word in junk.alone.split() for before in ("", "*.", "*-") for after in ".-"),
+        *(f"*.{word}{after}" for word in junk.endings.split() for after in ("", "/**", ":**")),
+        *(f"**/{word}{after}" for word in junk.folders.split() for after in ("", "/**", ".*")),
+    ]
+
+
+#: Sites blocked where no rule fits: ``*`` stands for any run without a slash, ``**`` for any run, ``?`` for one character.
+BLOCKED_GLOBS = tuple(glob for junk in JUNK.values() for glob in junk_globs(junk))
 
 
 class GlobAutomaton:
@@ -78,20 +135,20 @@ def judge_urls(pages: DataFrame, rules: list[Rule], blocked: tuple[str, ...] = B
 
     A rule fits its host and all subdomains where the path begins with the
     rule's; the longest wins.  Where none fits, ``rule`` is null and the URL is
-    blocked if a glob of ``blocked`` matches host and path, else allowed.
+    blocked if a glob of ``blocked`` matches host and path, in capital or small
+    letters, else allowed.
     Null and malformed URLs have empty parts and are allowed.  Columns of these
     names in ``pages`` are replaced.
     """
-    patterns = [prefix + rule.site + "**" for rule in rules for prefix in ("", "*.")] + list(blocked)
+    patterns = [prefix + rule.site + "**" for rule in rules for prefix in ("", "*.")]
+    junk = [glob.lower() for glob in blocked]
 
     @F.pandas_udf("rule string, verdict string")
     def judge(sites: pd.Series) -> pd.DataFrame:
-        automaton, out = GlobAutomaton(patterns), []
+        fitting, blocking, out = GlobAutomaton(patterns), GlobAutomaton(junk), []
         for site in sites:
-            found = automaton.match(site)
-            fitting = [rules[n // 2] for n in found if n < 2 * len(rules)]
-            best = max(fitting, key=lambda r: len(r.site), default=None)
-            out.append((best.site, best.verdict) if best else (None, "block" if found else "allow"))
+            best = max((rules[n // 2] for n in fitting.match(site)), key=lambda r: len(r.site), default=None)
+            out.append((best.site, best.verdict) if best else (None, "block" if blocking.match(site.lower()) else "allow"))
         return pd.DataFrame(out, columns=["rule", "verdict"])
 
     host, path = url_parts(F.col("url"))

@@ -127,6 +127,25 @@ def test_targets_stop_at_twice_a_source():
     assert mixing.source_targets({"a": 10, "b": 100, None: 100}) == {"a": 20.0, "b": pytest.approx(295 * 2 / 3), None: pytest.approx(295 / 3)}
 
 
+@pytest.mark.parametrize(
+    ("category", "junk"),
+    [
+        # Made-up sites.
+        ("betting", ["lucky-poker.test/", "bingo.hall.test", "grandroulette.test/a", "big.bet/x", "news.test/Online-Casino/1"]),
+        ("pharmacy", ["buyviagra4u.test/", "diet-pills.test", "shop.test/cheap-meds/now"]),
+        ("spam", ["best-linkfarm.test/", "free.warez.test/", "blog.test/payday-loans.html"]),
+        ("advertising and tracking", ["ads.shop.test/", "eu-tracker.test/p", "cdn.test/adserver/7"]),
+        ("adult", ["my-xxx.test/", "site.porn", "site.sex:8080/", "pics.test/a/nsfw"]),
+    ],
+)
+def test_junk_sites_of_each_category(spark, category, junk):
+    fine = ["alphabet.test/", "better.test/pillow", "essex.test/uploads/", "antispam.test", "shadow.test/roads/", "soundtracks.test/a-z"]
+    automaton = urls.GlobAutomaton(urls.junk_globs(urls.JUNK[category]))
+    assert [site for site in fine if automaton.match(site)] == []
+    pages = spark.createDataFrame([(f"http://{site}",) for site in fine + junk], "url string")
+    assert {r["url"][7:] for r in urls.judge_urls(pages, []).where("verdict = 'block'").collect()} == set(junk)
+
+
 def test_url_rules(spark):
     rules = [urls.Rule("org/", "allow"), urls.Rule("example.org/es/", "block")]
     cases = {
