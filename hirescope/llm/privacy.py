@@ -29,6 +29,7 @@ KINDS = ("email", "ip", "card", "phone")
 LABELS = len(KINDS) + 1
 #: About so many documents are used to estimate the potentials.
 SAMPLE_ROWS = 20_000
+#: Message passing stops after so many rounds for each token at the latest.
 ROUNDS = 20
 CERTAIN = 0.9
 #: Tokens side by side make one span up to this length, that of a card or phone number written in groups.
@@ -182,6 +183,7 @@ def fit_potentials(docs: DataFrame, rows: int = SAMPLE_ROWS) -> Potentials:
 def beliefs(nodes: np.ndarray, edges: np.ndarray, affinity: np.ndarray) -> np.ndarray:
     """Label shares of every token after loopy sum-product message passing.
 
+    Messages pass until they settle, so a label reaches all repeats of its token.
     ``edges`` lists pairs of tokens and ``affinity`` the potential of each pair.
     """
     if not len(edges):
@@ -190,7 +192,7 @@ def beliefs(nodes: np.ndarray, edges: np.ndarray, affinity: np.ndarray) -> np.nd
     both = np.concatenate([affinity, affinity.transpose(0, 2, 1)])
     back = np.roll(np.arange(len(ends)), len(edges))
     messages = np.full((len(ends), LABELS), 1 / LABELS)
-    for _ in range(ROUNDS):
+    for _ in range(ROUNDS * len(nodes)):
         total = np.log(nodes)
         np.add.at(total, ends[:, 1], np.log(messages))
         leaving = total[ends[:, 0]] - np.log(messages[back])

@@ -205,6 +205,14 @@ def test_repeated_number_is_labelled_like_its_first_mention():
     assert [text[s.start : s.end] for s in added] == ["010-7788"]
 
 
+def test_label_reaches_every_repeat_of_a_number():
+    # Made-up phone number, written once in full and thirty times bare.
+    text = "call +1 (555) 010-7788 now" + ", or 010-7788 later" * 30
+    counts = [("shape 7-", 4, 0, 5), ("shape 7-", 0, 0, 5), ("skip", 4, 4, 3000), ("skip", 0, 0, 3000)]
+    added = privacy.added_spans(text, privacy.pattern_spans(text), privacy.estimated(counts))
+    assert [text[s.start : s.end] for s in added] == ["010-7788"] * 30
+
+
 def test_personal_data_of_odd_rows(docs, none):
     potentials = privacy.fit_potentials(docs)
     assert privacy.find_personal_data(docs, potentials).where("size(known) + size(added) > 0").count() == 0
