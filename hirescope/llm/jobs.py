@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hirescope.llm.bpe import default_tokenizer, encode_and_decode
 from hirescope.llm.exact_dedup import exact_duplicates
+from hirescope.llm.importance import importance_sample
 from hirescope.llm.mixing import words_taken
 from hirescope.llm.near_duplicates import near_duplicates
 from hirescope.llm.privacy import KINDS, find_personal_data, fit_potentials
@@ -105,3 +106,8 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = [count(kind).alias(f"n_{kind}") for kind in KINDS]
     every = F.sort_array(F.concat("known", "added"))
     return found.select("doc_id", *counts, F.sha2(listed(F.col("known")), 256).alias("base_sha256"), listed(every).alias("spans"))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of all documents of 20 words or more, drawn to resemble the benchmark's texts."""
+    return importance_sample(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), percent=10, seed=2024)
