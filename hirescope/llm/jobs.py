@@ -17,6 +17,7 @@ from hirescope.llm.mixing import words_taken
 from hirescope.llm.near_duplicates import near_duplicates
 from hirescope.llm.privacy import KINDS, find_personal_data, fit_potentials
 from hirescope.llm.quality import quality_verdicts
+from hirescope.llm.secrets import FORMS, KINDS as SECRET_KINDS, find_secrets
 from hirescope.llm.sharding import assign_shards
 from hirescope.llm.token_files import read_token_files, write_token_files
 from hirescope.llm.urls import Rule, judge_urls
@@ -111,3 +112,17 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """A tenth of all documents of 20 words or more, drawn to resemble the benchmark's texts."""
     return importance_sample(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), percent=10, seed=2024)
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document: counts and digest of those by form, and the spans of all that matter.
+
+    A source counts as an owner, a document as a repository.
+    """
+    found = find_secrets(_table(spark, base_dir, "documents"), owner="source")
+    kinds = F.array(*map(F.lit, SECRET_KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+    count = lambda i: F.size(F.filter("secrets", lambda s: s["kind"] == i)).cast("long")
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(FORMS)]
+    by_form = F.filter("secrets", lambda s: s["kind"] < len(FORMS))
+    return found.select("doc_id", *counts, F.sha2(listed(by_form), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
