@@ -123,9 +123,10 @@ def repeated_documents(docs: DataFrame) -> DataFrame:
     """The documents of a mix, each as often as the mix takes it, to the nearest whole number.
 
     The columns of ``docs`` stay.  Documents without words are not in a mix.
-    Rows that repeat an id are each taken as often as the first of them.
+    Rows that repeat an id, or have none, are each taken as often as the first of them.
     """
     taken = words_taken(docs).where("taken > 0").groupBy("doc_id").agg(F.first("taken").alias("_taken"), F.first("size").alias("_size"))
+    taken = taken.withColumnRenamed("doc_id", "_id")
     often = F.round(F.col("_taken") / F.col("_size")).cast("int")
-    copies = docs.join(taken, "doc_id").withColumn("_copies", often).where("_copies > 0")
-    return copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_taken", "_size", "_copies", "_copy")
+    copies = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"])).withColumn("_copies", often).where("_copies > 0")
+    return copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_id", "_taken", "_size", "_copies", "_copy")
