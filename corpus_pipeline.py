@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, base_dir)`` and returns a DataFrame; ``run``
 writes every stage's result as Parquet in the session's shared folder and reads it
 back for the next.  All stages but the last return the columns of ``documents``.
+
+Rows are told apart by their place in the Parquet files, so those without an id, or
+with one that occurs twice, are judged like any other, and of rows that repeat both
+id and text one stays.  Every other column comes out as it went in, whatever its name.
 """
 
 from __future__ import annotations
@@ -18,22 +22,33 @@ from hirescope.llm.quality import quality_verdicts
 from hirescope.session import cut_lineage
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Extend each ``doc_id`` by the row's place in its file: unique, in order of id, null ids last."""
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    place = [file, F.col("_metadata.row_index").alias("row")]
+    return docs.withColumn("doc_id", F.struct(F.isnull("doc_id").alias("missing"), F.col("doc_id").alias("id"), *place))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality rules or the likelihood ratio reject."""
     labels = spark.read.parquet(f"{base_dir}/labels.parquet")
-    return quality_verdicts(docs, labels).where("kept").select(docs.columns)
+    # The columns travel inside one, where the operator's own cannot replace them.
+    packed = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    return quality_verdicts(packed, labels).where("kept").select("document.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the longest original of texts that are equal apart from white space."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    keyed = with_row_keys(docs)
+    others = exact_duplicates(keyed.select("doc_id", "text")).where("not kept").select("doc_id")
+    return keyed.join(others, "doc_id", "left_anti").withColumn("doc_id", F.col("doc_id.id")).select(docs.columns)
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates: five-word shingles, similarity 0.8."""
-    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    others = near_duplicates(keyed.select("doc_id", "text")).where("doc_id != component_id").select("doc_id")
+    return keyed.join(others, "doc_id", "left_anti").withColumn("doc_id", F.col("doc_id.id")).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
