@@ -45,9 +45,13 @@ def parse_number(c: Column | str) -> Column:
 
 
 def parse_integer(c: Column | str) -> Column:
-    """Read trimmed text as an integer, NULL unless it is an integer numeral."""
+    """Read trimmed text as an integer, NULL unless it is an integer numeral.
+
+    A numeral beyond 64 bits gives the largest or smallest number they hold.
+    """
     s = strip_ws(c)
-    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("long"))
+    limit = F.when(s.startswith("-"), F.lit(-(2**63))).otherwise(F.lit(2**63 - 1))
+    return F.when(s.rlike(INTEGER_PATTERN), F.coalesce(s.try_cast("long"), limit))
 
 
 def null_if_missing(c: Column | str) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .quantiles import group_quantile
+from .quantiles import group_quantiles
 from .sampling import seeded_sample
 
 CAREER_ORDER = ("Entry-Level Analyst", "Mid-Level Specialist", "High-Pay Tech", "Senior Leadership")
@@ -167,15 +167,17 @@ def label_rows(df: DataFrame, cluster_col: str = "cluster") -> DataFrame:
 def cluster_stats(df: DataFrame) -> DataFrame:
     """Jobs, mean and exact median salary and mean experience per cluster.
 
-    The medians come from the grouped rank search (one literal per cluster),
-    so a cluster holding most jobs is never gathered into one task.
+    The medians come from the grouped rank search, so a cluster holding most jobs
+    is never gathered into one task.
     """
-    median = group_quantile(df, "cluster", "salary_num", 0.5)
-    return df.groupBy("cluster").agg(
+    medians = group_quantiles(df.withColumnRenamed("cluster", "_cluster"), ["_cluster"], "salary_num")
+    stats = df.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("jobs"),
         F.round(F.avg("salary_num"), 2).alias("mean_salary"),
         F.round(F.avg("experience_required"), 2).alias("mean_experience"),
-    ).select("cluster", "jobs", "mean_salary", F.round(median, 2).alias("median_salary"), "mean_experience")
+    ).join(medians, F.col("cluster").eqNullSafe(F.col("_cluster")), "left")
+    median = F.round(F.col("quantiles")[0], 2).alias("median_salary")
+    return stats.select("cluster", "jobs", "mean_salary", median, "mean_experience")
 
 
 def label_summary_from_clusters(rows: DataFrame, cluster_col: str = "cluster") -> DataFrame:

@@ -25,6 +25,9 @@ projection of the wanted columns once for all open ranks; that projection is
 persisted (memory and disk, recomputed from lineage if an executor is lost)
 so the passes do not re-derive the input.  NaN is not treated as a value.
 
+Quantiles per group (``group_quantiles``) take another way, a running count over
+values dealt out in order, since one search per group would not end for many groups.
+
 The interpolation is the one Spark's ``percentile`` uses:
 ``(higher - pos) * v[lower] + (pos - lower) * v[higher]``.
 """
@@ -38,9 +41,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 BUCKETS = 4096
-# Grouped quantiles are for a few groups (clusters, seniority levels).
-MAX_GROUPS = 64
 
 
 def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float]) -> list:
@@ -59,32 +62,46 @@ def exact_quantiles_many(df: DataFrame, wanted: dict) -> dict:
         proj.unpersist()
 
 
-def group_quantile(df: DataFrame, group_col: str, column: str, q: float) -> Column:
-    """A column holding the exact ``q`` quantile of ``column`` in the row's group.
+def group_quantiles(df: DataFrame, groups: Sequence[str], column: str, qs: Sequence[float] = (0.5,),
+                    weight: str | None = None) -> DataFrame:
+    """Exact interpolated quantiles of ``column`` in every group, for any number of groups.
+
+    Returns the group columns, ``n`` (values in the group) and ``quantiles`` (one
+    per ``q``), one row per group that has a value; NULL is a group too.  With
+    ``weight`` a row stands for so many equal values.
 
-    For a grouping with few groups (at most ``MAX_GROUPS``, checked): each
-    group's values become one masked column, and all of them share the passes
-    of ``exact_quantiles_many``, so a group holding most rows is searched like
-    any other and never gathered into one task.  The result is a literal per
-    group, to be used on any frame that has ``group_col``.
+    Repeated values are counted inside each task first.  The distinct ones are dealt
+    out in order of group and value, so a group with many of them covers several
+    parts; adding up the parts before each gives every value its rank.  No task
+    holds more than one part, however large a group is.
     """
-    base = df.select(F.col(group_col).alias("_g"), F.col(column).cast("double").alias("_x"))
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        groups = [r[0] for r in base.select("_g").distinct().limit(MAX_GROUPS + 1).collect()]
-        if len(groups) > MAX_GROUPS:
-            raise ValueError(f"{group_col} has more than {MAX_GROUPS} groups")
-        masked = base.select(*[
-            F.when(F.col("_g").eqNullSafe(F.lit(g)), F.col("_x")).alias(f"_v{i}") for i, g in enumerate(groups)
-        ])
-        names = [f"g{i}" for i in range(len(groups))]
-        got = _quantiles(masked, names, {n: [q] for n in names})
-    finally:
-        base.unpersist()
-    expr = F.lit(None).cast("double")
-    for i, g in reversed(list(enumerate(groups))):
-        expr = F.when(F.col(group_col).eqNullSafe(F.lit(g)), F.lit(got[f"g{i}"][0]).cast("double")).otherwise(expr)
-    return expr
+    x = F.col(column).cast("double")
+    rows = df.select(F.struct(*groups).alias("_g"), x.alias("_x"), (F.col(weight) if weight else F.lit(1)).alias("_n"))
+    counts = rows.where(F.col("_x").isNotNull() & ~F.isnan("_x")).groupBy("_g", "_x").agg(F.sum("_n").alias("_n"))
+    parts = cut_lineage(counts.repartitionByRange("_g", "_x").withColumn("_part", F.spark_partition_id()), "ranks")
+
+    in_group = Window.partitionBy("_g")
+    earlier = in_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = parts.groupBy("_g", "_part").agg(F.sum("_n").alias("_all")).select(
+        "_g", "_part", F.coalesce(F.sum("_all").over(earlier), F.lit(0)).alias("_before"), F.sum("_all").over(in_group).alias("n")
+    )
+    in_part = Window.partitionBy("_g", "_part").orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = parts.withColumn("_last", F.sum("_n").over(in_part)).join(totals, ["_g", "_part"])
+    last = F.col("_before") + F.col("_last") - 1
+
+    positions = [(F.col("n") - 1) * F.lit(float(q)) for q in qs]
+    neighbours = [(F.floor(p), F.ceil(p)) for p in positions]
+    holds = lambda rank: (rank <= last) & (rank > last - F.col("_n"))
+    found = ranked.groupBy("_g", "n").agg(*[
+        F.max(F.when(holds(rank), F.col("_x"))).alias(f"{side}{i}")
+        for i, pair in enumerate(neighbours) for side, rank in zip("ab", pair)
+    ])
+
+    def between(i: int) -> Column:
+        a, b, (lower, higher) = F.col(f"a{i}"), F.col(f"b{i}"), neighbours[i]
+        return F.when(a == b, a).otherwise((higher - positions[i]) * a + (positions[i] - lower) * b)
+
+    return found.select("_g.*", "n", F.array(*map(between, range(len(qs)))).alias("quantiles"))
 
 
 def _quantiles(df: DataFrame, cols: list, wanted: dict) -> dict:

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.skills import skill_items
-
+from ..session import cut_lineage
+from .quantiles import group_quantiles
 
 
 def source_order() -> Column:
@@ -135,3 +136,45 @@ def skill_counts_by(df: DataFrame, group_cols: Sequence[str], skills_col: str =
     return per_posting.groupBy(*group_cols, F.col("e.skill").alias("skill")).agg(
         F.sum("e.n").alias("occurrences"), F.count(F.lit(1)).alias("postings_with_skill")
     )
+
+
+def skill_medians(jobs: DataFrame, column: str, skills_col: str = "skills") -> DataFrame:
+    """``skill, postings, median, premium``: the median of ``column`` among the jobs that list each skill.
+
+    ``premium`` is what it has over the median of all jobs.  Those are a group of
+    their own, under the skill NULL, so one search finds every median.
+    """
+    every = F.array(F.lit(None).cast("string"))
+    listed = F.concat(every, F.coalesce(F.array_distinct(skill_items(skills_col)), F.array().cast("array<string>")))
+    medians = group_quantiles(jobs.select(F.explode(listed).alias("skill"), column), ["skill"], column)
+    medians = cut_lineage(medians.select("skill", F.col("n").alias("postings"), F.col("quantiles")[0].alias("median")), "skill-medians")
+    overall = medians.where("skill is null").select("median").scalar()
+    return medians.where("skill is not null").withColumn("premium", F.col("median") - overall)
+
+
+def skill_pairs(jobs: DataFrame, skills_col: str = "skills") -> DataFrame:
+    """``skill_a, skill_b, postings, pct_of_a, pct_of_b, lift`` of skills listed together.
+
+    One pass counts pairs, single skills (as pairs with themselves) and all jobs (as
+    the pair of NULLs); each task adds up its own counts before they move.
+    """
+    skills = F.array_sort(F.array_distinct(skill_items(skills_col)))
+
+    def pairs(own):
+        with_later = lambda a, i: F.transform(F.slice(own, i + 1, F.size(own)), lambda b: F.struct(a.alias("a"), b.alias("b")))
+        return F.flatten(F.transform(own, with_later))
+
+    none = F.lit(None).cast("string")
+    whole = F.array(F.struct(none.alias("a"), none.alias("b")))
+    listed = jobs.select(skills.alias("own")).select(F.explode(F.concat(whole, F.coalesce(pairs(F.col("own")), F.array().cast("array<struct<a: string, b: string>>")))).alias("pair"))
+    counts = cut_lineage(listed.groupBy("pair.a", "pair.b").agg(F.count(F.lit(1)).alias("n")), "skill-pairs")
+    total = counts.where("a is null").select("n").scalar()
+    single = counts.where("a = b")
+    of_a, of_b = (single.select(side, F.col("n").alias(f"n_{side}")) for side in "ab")
+    found = counts.where("a != b").join(of_a, "a").join(of_b, "b")
+    share = lambda side: F.col("n") / F.col(f"n_{side}") * 100.0
+    lift = F.col("n").cast("double") * total / (F.col("n_a").cast("double") * F.col("n_b"))
+    return found.select(
+        F.col("a").alias("skill_a"), F.col("b").alias("skill_b"), F.col("n").alias("postings"),
+        share("a").alias("pct_of_a"), share("b").alias("pct_of_b"), lift.alias("lift"),
+    )

@@ -6,18 +6,20 @@ Each function takes ``(spark, base_dir)``, reads the feed tables under
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.salary import salary_lakhs, salary_lakhs_loose, salary_rupees
-from ..functions.skills import lexicon_scores, skills_count, skills_list, total_skills
+from ..functions.skills import lexicon_scores, skill_items, skills_count, skills_list, total_skills
 from ..functions.text import strip_ws
 from ..functions.titles import experience_band, title_category as title_category_expr
 from ..functions.titles import title_level, title_years
 from ..operators import cleaning, profiling, skills as skill_ops
 from ..operators.io import write_parquet
-from ..operators.quantiles import group_quantile
-from ..session import input_version, new_work_path, spread
+from ..operators.quantiles import group_quantiles
+from ..session import cut_lineage, input_version, new_work_path, spread
 from ..sources import tables
 
 
@@ -43,7 +45,7 @@ _KEPT: dict = {}
 def once_per_feeds(spark: SparkSession, base_dir: str, name: str, build):
     """``build()``, kept for this application until a file of either feed changes."""
     key = (spark.sparkContext.applicationId, base_dir, name)
-    version = input_version(*_feeds(spark, base_dir))
+    version = input_version(spark, [tables.table_path(base_dir, feed) for feed in ("india_postings", "global_postings")])
     if key not in _KEPT or _KEPT[key][0] != version:
         _KEPT[key] = version, build()
     return _KEPT[key][1]
@@ -212,6 +214,67 @@ def top_skills_by_seniority(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.select("level", "rank", "skill", "occurrences", "postings_with_skill")
 
 
+def skill_salaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which skills pay: the median India salary of the postings that list each skill.
+
+    ``premium_lakhs`` compares it with the median of all postings whose salary can
+    be read.  A skill counts once per posting, and every skill has a row.
+    """
+    jobs = cleaning.clean_india_jobs(tables.india_postings(spark, base_dir))
+    return skill_ops.skill_medians(jobs, "salary_num").select(
+        "skill", "postings", F.round("median", 4).alias("median_lakhs"), F.round("premium", 4).alias("premium_lakhs")
+    )
+
+
+def skill_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which skills are asked for together, and how much more often than by chance."""
+    return skill_ops.skill_pairs(jobs_table(spark, base_dir))
+
+
+def hiring_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """India postings and median salary by location, job family and seniority, with all subtotals.
+
+    NULL in one of the three columns means all its values together.  Postings are
+    counted by the three values and salary once; subtotals are made from these counts.
+    """
+    keys = ["location", "category", "level"]
+    location = F.when(_normal_location() != "", _normal_location())
+    rows = tables.india_postings(spark, base_dir).select(
+        F.coalesce(location, F.lit("unknown")).alias("location"),
+        F.coalesce(title_category_expr("title"), F.lit("unknown")).alias("category"),
+        title_level("title").cast("int").alias("level"),
+        salary_lakhs("salary").alias("salary"),
+    )
+    counts = rows.groupBy(*keys, "salary").agg(F.count(F.lit(1)).alias("rows"))
+    subsets = [[k for i, k in enumerate(keys) if chosen >> i & 1] for chosen in range(8)]
+    cells = F.array(*[F.struct(*[(F.col(k) if k in own else F.lit(None)).alias(k) for k in keys]) for own in subsets])
+    cube = cut_lineage(counts.select(F.explode(cells).alias("cell"), "salary", "rows").select("cell.*", "salary", "rows"), "cube")
+    medians = group_quantiles(cube.select(F.struct(*keys).alias("of"), "salary", "rows"), ["of"], "salary", weight="rows")
+    totals = cube.groupBy(*keys).agg(
+        F.sum("rows").alias("postings"), F.coalesce(F.sum(F.when(F.col("salary").isNotNull(), F.col("rows"))), F.lit(0)).alias("paid_postings")
+    )
+    joined = totals.join(medians, F.struct(*keys) == F.col("of"), "left")
+    return joined.select(*keys, "postings", "paid_postings", F.col("quantiles")[0].alias("median_lakhs"))
+
+
+def skill_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of each job family's ten most demanded skills a candidate has, and which are missing.
+
+    The rankings hold at most ten skills per family, so they enter the plan as constants.
+    """
+    ranked = top_skills_by_category(spark, base_dir).orderBy("category", "rank").collect()
+    demanded: dict = {}
+    for row in ranked:
+        demanded.setdefault(row["category"], []).append(row["skill"])
+    schema = "array<struct<category: string, skills: array<string>>>"
+    families = F.from_json(F.lit(json.dumps([{"category": c, "skills": s} for c, s in demanded.items()])), schema)
+    own = F.coalesce(skill_items("skills_text"), F.array().cast("array<string>"))
+    each = tables.category_requests(spark, base_dir).select("request_id", own.alias("own"), F.explode(families).alias("family"))
+    missing = F.array_except("family.skills", "own")
+    covered = (F.size("family.skills") - F.size(missing)).cast("int")
+    return each.select("request_id", "family.category", covered.alias("covered"), missing.alias("missing"))
+
+
 def top_skills_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most demanded skills within each India job family."""
     india = tables.india_postings(spark, base_dir)
@@ -245,10 +308,10 @@ def salary_by_seniority(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = india_jobs_clean(spark, base_dir).select(
         F.col("experience_required").cast("int").alias("level"), "salary_num"
     )
-    median = group_quantile(rows, "level", "salary_num", 0.5)
+    medians = group_quantiles(rows, ["level"], "salary_num")
     return rows.groupBy("level").agg(
         F.count(F.lit(1)).alias("jobs"), F.round(F.avg("salary_num"), 2).alias("mean_lakhs"),
-    ).select("level", "jobs", F.round(median, 2).alias("median_lakhs"), "mean_lakhs")
+    ).join(medians, "level").select("level", "jobs", F.round(F.col("quantiles")[0], 2).alias("median_lakhs"), "mean_lakhs")
 
 
 def top_hiring_companies(spark: SparkSession, base_dir: str) -> DataFrame:

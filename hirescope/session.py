@@ -57,10 +57,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(partitions)) if partitions else df
 
 
-def input_version(*tables: DataFrame) -> tuple:
-    """What identifies the stored files behind some tables: their number, paths and times."""
-    marks = []
-    for table in tables:
-        files = table.select("_metadata.file_path", "_metadata.file_modification_time").distinct()
-        marks.append(tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("*"))).first()))
-    return tuple(marks)
+def input_version(spark: SparkSession, paths: list[str]) -> tuple:
+    """What identifies the stored files under some paths: their number, names, sizes and times.
+
+    Only the listing is read, never a file's content.
+    """
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())

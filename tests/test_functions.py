@@ -131,6 +131,11 @@ def test_skill_lists(spark):
     assert rows[" AWS\t , PostgreSQL"] == ([" aws\t ", "postgresql"], ["aws", "postgresql"])
 
 
+def test_numerals_too_long_for_64_bits_keep_their_sign(spark):
+    df = one_col(spark, ["12345678901234567890", " -12345678901234567890 ", "+99999999999999999999", "00000000000000000000007"])
+    assert [r[0] for r in df.select(parse_integer("v")).collect()] == [2**63 - 1, -(2**63), 2**63 - 1, 7]
+
+
 def test_numbers_and_bands(spark):
     df = one_col(spark, ["4", " 6 ", "2.5", "-1", "abc", "NaN", "inf", "5F", "", "5.7", "7.0", "1e2", None])
     rows = {r["v"]: (r["d"], r["i"]) for r in df.select(

@@ -54,19 +54,24 @@ def test_empty_and_single(spark, sizes):
     assert quantiles.exact_quantiles(one, "x", [0.0, 0.5, 1.0]) == [3.5, 3.5, 3.5]
 
 
-def test_group_quantile_matches_each_group(spark, sizes):
-    from pyspark.sql import functions as F
-
+def test_group_quantiles_of_many_groups_match_sorted_lists(spark):
     rng = np.random.default_rng(11)
-    # One group holds most rows; one group is all NULL; the NULL group key counts too.
-    rows = [("big", float(x)) for x in rng.normal(50, 10, 500)]
-    rows += [("small", float(x)) for x in rng.normal(5, 1, 7)] + [("empty", None)] * 3 + [(None, 1.0), (None, 3.0)]
+    # One group holds half of all rows, one is all NULL, and NULL is a group too.
+    rows = [("big", float(x)) for x in rng.normal(50, 10, 900)] + [("empty", None)] * 3 + [(None, 1.0), (None, 3.0)]
+    rows += [(f"g{i % 200}", float(x)) for i, x in enumerate(rng.integers(0, 9, 900))] + [("big", float("nan")), ("inf", math.inf)]
     df = spark.createDataFrame(rows, "g string, x double").repartition(4)
-    med = quantiles.group_quantile(df, "g", "x", 0.5)
-    got = {r["g"]: r["m"] for r in df.groupBy("g").agg(F.count(F.lit(1)).alias("n")).select("g", med.alias("m")).collect()}
-    for g in ("big", "small", "empty", None):
-        want = brute([x for k, x in rows if k == g], 0.5)
-        assert (got[g] is None and want is None) or got[g] == pytest.approx(want, rel=1e-12), g
+    qs = [0.0, 0.25, 0.5, 1.0]
+    got = {r["g"]: r for r in quantiles.group_quantiles(df, ["g"], "x", qs).collect()}
+    assert set(got) == {g for g, _ in rows} - {"empty"}
+    for g, r in got.items():
+        values = [x for k, x in rows if k == g and x is not None and not math.isnan(x)]
+        assert r["n"] == len(values) and r["quantiles"] == pytest.approx([brute(values, q) for q in qs], rel=1e-12), g
+
+
+def test_group_quantiles_count_weighted_rows(spark):
+    df = spark.createDataFrame([("a", 1, 1.0, 3), ("a", 1, 5.0, 2), ("a", 2, 7.0, 1)], "g string, h int, x double, n int")
+    got = {(r["g"], r["h"]): (r["n"], r["quantiles"]) for r in quantiles.group_quantiles(df, ["g", "h"], "x", weight="n").collect()}
+    assert got == {("a", 1): (5, [1.0]), ("a", 2): (1, [7.0])}
 
 
 def test_infinities_and_the_whole_double_range(spark, sizes):
