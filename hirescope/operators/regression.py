@@ -196,6 +196,13 @@ def regression_metrics(scored: DataFrame, label: str = "salary_num", pred: str =
     )
 
 
+def known_category(c: Column, model: SalaryModel) -> Column:
+    """The category, or the model's second one in alphabetical order (or only one) where it knows no such."""
+    cats = model.category.labels
+    fallback = sorted(cats)[1] if len(cats) > 1 else (cats[0] if cats else DEFAULT_CATEGORY)
+    return F.when(c.isin(*cats) if cats else F.lit(False), c).otherwise(F.lit(fallback))
+
+
 def sanitize_requests(df: DataFrame, model: SalaryModel) -> DataFrame:
     """Defaults, clamps and codes for scoring inputs given as text.
 
@@ -209,11 +216,8 @@ def sanitize_requests(df: DataFrame, model: SalaryModel) -> DataFrame:
     sk = F.when(sk < 1, F.lit(1)).when(sk > 30, F.lit(30)).otherwise(sk).cast("int")
     loc = F.lower(strip_ws(F.col("location")))
     loc = F.when(loc == "global", F.lit("global")).otherwise(F.lit("india"))
-    cats = model.category.labels
-    fallback = sorted(cats)[1] if len(cats) > 1 else (cats[0] if cats else DEFAULT_CATEGORY)
-    raw = strip_ws(F.col("job_category"))
-    known = raw.isin(*cats) if cats else F.lit(False)
-    cat = F.when(F.col("job_category").isNull(), F.lit(DEFAULT_CATEGORY)).when(known, raw).otherwise(F.lit(fallback))
+    known = known_category(strip_ws(F.col("job_category")), model)
+    cat = F.when(F.col("job_category").isNull(), F.lit(DEFAULT_CATEGORY)).otherwise(known)
     return df.withColumns({
         "experience_used": exp,
         "skills_count_used": sk,

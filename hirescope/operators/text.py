@@ -9,12 +9,19 @@ small.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.posts import tokens
+from ..session import cut_lineage
 from .skills import top_k_per_group
 
+#: Terms that the frequent-items sketch tracks in each task (a power of 2), and the most it names.
+SKETCH_ITEMS = 1 << 18
+CANDIDATES = 4096
+
 
 def word_counts(texts: DataFrame, text_col: str, group_cols=()) -> DataFrame:
     """Occurrences of each token, per group when ``group_cols`` is given."""
@@ -52,58 +59,75 @@ def grouped_word_weights(groups: DataFrame, stop_words: DataFrame, n: int = 200)
     return ranked.select("word_group", "word", "count", (F.col("count") / top).alias("weight"))
 
 
-def with_terms(df: DataFrame, text_col: str, out_col: str = "terms") -> DataFrame:
-    """Add ``out_col``: the text's tokens followed by its bigrams.
+def terms(toks: Column) -> Column:
+    """A text's tokens followed by its bigrams, adjacent tokens joined by one space."""
+    m = F.greatest(F.size(toks) - 1, F.lit(0))
+    bigrams = F.zip_with(F.slice(toks, F.lit(1), m), F.slice(toks, F.lit(2), m), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.concat(toks, bigrams)
+
+
+def tokenised(docs: DataFrame, text_col: str = "clean_text", carry=()) -> DataFrame:
+    """``doc_key``, the columns in ``carry`` and ``toks``, written, so that texts are tokenised once."""
+    return cut_lineage(docs.select("doc_key", *carry, tokens(text_col).alias("toks")), "tokens")
+
+
+def frequent_terms(docs: DataFrame) -> tuple[int, list[str], int]:
+    """The number of documents, the likely most frequent terms, and how often any other may occur.
 
-    Bigrams join adjacent tokens with one space; they are built by zipping the
-    token array with itself shifted by one, so no lambda reads the array by
-    index (which would re-run the tokenizer per element once Catalyst inlines
-    the token column).
+    A frequent-items sketch tracks a bounded number of terms in each task, so the many
+    terms that occur once or twice are never shuffled.  Its counts are upper bounds;
+    a term that it has lost occurs at most ``2 * 3.5 / SKETCH_ITEMS`` of all times.
     """
-    toks = df.withColumn("_toks", tokens(text_col))
-    t = F.col("_toks")
-    m = F.greatest(F.size(t) - 1, F.lit(0))
-    bigrams = F.zip_with(F.slice(t, 1, m), F.slice(t, 2, m), lambda a, b: F.concat(a, F.lit(" "), b))
-    return toks.withColumn(out_col, F.concat(t, bigrams)).drop("_toks")
-
-
-def tfidf_vocabulary(docs: DataFrame, text_col: str = "clean_text", max_features: int = 500, min_df: int = 3,
-                     max_df_ratio: float = 0.25, carry=()) -> tuple[DataFrame, DataFrame, Column]:
-    """Term counts per document and the kept vocabulary with document frequency.
-
-    ``docs`` holds ``doc_key`` and the text, plus any columns named in ``carry``
-    (functionally dependent on ``doc_key``).  Returns ``(tf, vocab, n)``
-    where ``tf`` is (doc_key, carry..., term, tf), ``vocab`` is (term, df, idf) with at
-    most ``max_features`` rows (the most frequent terms overall among those with
-    ``min_df <= df <= max_df_ratio * n``, ties by term), and ``n`` is the document
-    count as a scalar column.
+    each = docs.select(F.posexplode_outer(terms(F.col("toks"))).alias("at", "term"))
+    first = F.count_if(F.coalesce(F.col("at"), F.lit(0)) == 0)
+    found = each.agg(first.alias("docs"), F.count("term").alias("n"), F.expr(f"approx_top_k(term, {CANDIDATES}, {SKETCH_ITEMS})").alias("top")).first()
+    top = [r for r in found["top"] or [] if r["item"] is not None]
+    lost = 2 * int(3.5 * found["n"] / SKETCH_ITEMS)
+    cut_off = min(r["count"] for r in top) if len(top) >= CANDIDATES - 1 else 0
+    return found["docs"], [r["item"] for r in top], max(lost, cut_off)
+
+
+def term_stats(docs: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """``term, df, total``: documents and times that each term occurs, or each of the few in ``only``."""
+    in_order = F.array_sort(terms(F.col("toks")))
+    marked = F.transform(F.array(in_order), lambda own: F.transform(own, lambda t, i: F.struct(
+        t.alias("term"), (F.coalesce(F.get(own, i - 1) != t, F.lit(True))).cast("int").alias("first"))))[0]
+    each = docs.select(F.explode_outer(marked).alias("t")).where("t is not null").select("t.*")
+    each = each if only is None else each.join(F.broadcast(only), "term")
+    return each.groupBy("term").agg(F.sum("first").alias("df"), F.count(F.lit(1)).alias("total"))
+
+
+def tfidf_vocabulary(docs: DataFrame, max_features: int = 500, min_df: int = 3, max_df_ratio: float = 0.25) -> DataFrame:
+    """The kept vocabulary of ``tokenised`` documents: ``term, df, idf``, the most documents first.
+
+    At most ``max_features`` rows: the most frequent terms overall among those with
+    ``min_df <= df <= max_df_ratio * documents``, ties by term.  Terms that a sketch finds
+    frequent are counted exactly; where a term it left out might still belong to the
+    vocabulary, all terms are counted.
     """
-    n = docs.select(F.count(F.lit(1)).alias("n")).scalar()
-    # One shuffle of the raw text on the document key: tokenising runs spread
-    # over all tasks, and the per-document term counts and norms reuse this
-    # partitioning instead of shuffling again.
-    by_doc = docs.select("doc_key", *carry, text_col).repartition("doc_key")
-    # explode_outer keeps the optimizer from inferring a "non-empty terms"
-    # filter, which it would push below the shuffle and evaluate in the scan.
-    exploded = with_terms(by_doc, text_col).select("doc_key", *carry, F.explode_outer("terms").alias("term"))
-    exploded = exploded.where(F.col("term").isNotNull())
-    tf = exploded.groupBy("doc_key", *carry, "term").agg(F.count(F.lit(1)).alias("tf"))
-    stats = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
-    kept = stats.where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df_ratio) * n))
-    vocab = kept.orderBy(F.desc("total"), F.asc("term")).limit(max_features)
-    idf = F.log((F.lit(1.0) + n) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
-    vocab = vocab.select("term", "df", idf.alias("idf"))
-    return tf, vocab, n
-
-
-def tfidf_long(tf: DataFrame, vocab: DataFrame, carry=()) -> DataFrame:
-    """L2-normalised TF-IDF weights as a long table (doc_key, term, weight).
-
-    The vocabulary is capped by ``limit``, so broadcasting it is safe at any
-    scale; the per-document norm is a window on ``doc_key``.
+    spark = docs.sparkSession
+    n, candidates, others = frequent_terms(docs)
+
+    def kept(stats: DataFrame) -> list:
+        wanted = stats.where((F.col("df") >= min_df) & (F.col("df") <= max_df_ratio * n))
+        return wanted.orderBy(F.desc("total"), F.asc("term")).limit(max_features).collect()
+
+    likely = spark.createDataFrame([(t,) for t in candidates], "term string")
+    rows = kept(term_stats(docs, likely))
+    if others and (len(rows) < max_features or rows[-1]["total"] <= others):
+        rows = kept(term_stats(docs))
+    idf = [(r["term"], r["df"], math.log((1 + n) / (1 + r["df"])) + 1) for r in sorted(rows, key=lambda r: (-r["df"], r["term"]))]
+    return spark.createDataFrame(idf, "term string, df long, idf double")
+
+
+def tfidf_long(docs: DataFrame, vocab: DataFrame, carry=()) -> DataFrame:
+    """L2-normalised TF-IDF weights of ``tokenised`` documents as a long table (doc_key, term, weight).
+
+    The vocabulary is capped, so broadcasting it is safe at any scale, and terms outside
+    it are dropped before anything is grouped.
     """
-    weighted = tf.join(F.broadcast(vocab), "term").select(
-        "doc_key", *carry, "term", (F.col("tf") * F.col("idf")).alias("w")
-    )
+    each = docs.select("doc_key", *carry, F.explode_outer(terms(F.col("toks"))).alias("term"))
+    tf = each.join(F.broadcast(vocab), "term").groupBy("doc_key", *carry, "term", "idf").agg(F.count(F.lit(1)).alias("tf"))
+    weighted = tf.select("doc_key", *carry, "term", (F.col("tf") * F.col("idf")).alias("w"))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc_key")))
     return weighted.select("doc_key", *carry, "term", (F.col("w") / norm).alias("weight"))

@@ -9,35 +9,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .text import tfidf_vocabulary, with_terms
+from .text import terms, tfidf_vocabulary, tokenised
 
 
 def tfidf_vectors(docs: DataFrame, vocab_rows: list, terms_col: str = "terms") -> DataFrame:
     """Add ``tfidf``: term counts over the vocabulary, times IDF, L2-normalised."""
-    terms = [r["term"] for r in vocab_rows]
+    names = [r["term"] for r in vocab_rows]
     idf = Vectors.dense([float(r["idf"]) for r in vocab_rows])
-    counts = CountVectorizerModel.from_vocabulary(terms, inputCol=terms_col, outputCol="_tf").transform(docs)
+    counts = CountVectorizerModel.from_vocabulary(names, inputCol=terms_col, outputCol="_tf").transform(docs)
     scaled = ElementwiseProduct(scalingVec=idf, inputCol="_tf", outputCol="_w").transform(counts)
     return Normalizer(p=2.0, inputCol="_w", outputCol="tfidf").transform(scaled).drop("_tf", "_w")
 
 
-def fit_topics(docs: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 100) -> tuple[DataFrame, DataFrame]:
-    """Add ``topic`` to ``docs`` (doc_key, id_str, clean_text); NULL where the text is NULL.
+def fit_topics(docs: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 100, carry=()) -> tuple[DataFrame, DataFrame]:
+    """``doc_key, topic`` of every document, with the columns in ``carry``; the topic is NULL where the text is.
 
-    Also returns the centroids as a written table of ``topic, term, weight``.
+    ``docs`` needs ``doc_key`` and ``clean_text``.  Also returns the centroids as a written
+    table of ``topic, term, weight``.  Texts are tokenised once; the vectors that
+    k-means is fitted on are also those it labels.
     """
-    docs = with_terms(docs.repartition("doc_key"), "clean_text")
-    with_text = docs.where(F.col("clean_text").isNotNull())
-    _, vocab, _ = tfidf_vocabulary(with_text.select("doc_key", "clean_text"))
-    vocab_rows = vocab.orderBy(F.desc("df"), "term").collect()
-    vectors = cut_lineage(tfidf_vectors(with_text.select("doc_key", "terms"), vocab_rows))
+    toks = tokenised(docs, carry=carry)
+    with_text = toks.where("toks is not null")
+    vocab_rows = tfidf_vocabulary(with_text).collect()
+    vectors = with_text.select("doc_key", *carry, terms(F.col("toks")).alias("terms"))
+    vectors = cut_lineage(tfidf_vectors(vectors, vocab_rows).drop("terms"), "tfidf")
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="tfidf", predictionCol="topic")
     model = km.fit(vectors)
-    all_docs = docs.withColumn("terms", F.coalesce("terms", F.array().cast("array<string>")))
     weights = [(t, r["term"], float(w)) for t, center in enumerate(model.clusterCenters()) for r, w in zip(vocab_rows, center)]
     centroids = cut_lineage(docs.sparkSession.createDataFrame(weights, "topic int, term string, weight double"), "topic-centroids")
-    scored = model.transform(tfidf_vectors(all_docs, vocab_rows))
-    scored = scored.withColumn(
-        "topic", F.when(F.col("clean_text").isNotNull(), F.col("topic").cast("int"))
-    ).drop("tfidf")
-    return scored, centroids
+    labelled = model.transform(vectors).select("doc_key", *carry, F.col("topic").cast("int").alias("topic"))
+    unlabelled = toks.where("toks is null").select("doc_key", *carry, F.lit(None).cast("int").alias("topic"))
+    return cut_lineage(labelled.unionByName(unlabelled), "topics"), centroids

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import classification as clf
 from ..operators import regression as reg
 from ..operators import sampling
+from ..operators.completion import complete_postings
 from ..operators.io import write_parquet
 from ..operators.profiling import describe_numeric
 from ..session import cut_lineage, new_work_path, spread
@@ -275,6 +276,16 @@ def category_request_scoring(spark: SparkSession, base_dir: str, tree: clf.Categ
     )
 
 
+def india_jobs_completed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every India posting with a job family and a yearly salary, written as a table.
+
+    Its own where readable, else a trained model's; two columns tell which.
+    """
+    india = spread(tables.india_postings(spark, base_dir).select("posting_id", "title", "skills", "salary"))
+    completed = complete_postings(india, trained_category_tree(spark, base_dir), trained_salary_model(spark, base_dir))
+    return write_parquet(completed, new_work_path(spark, "india_jobs_completed"))
+
+
 def category_request_probabilities(spark: SparkSession, base_dir: str, tree: clf.CategoryTree | None = None) -> DataFrame:
     """The probability of every job family for each classification request that can be scored."""
     scored = _scored_categories(spark, base_dir, tree)

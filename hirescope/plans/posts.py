@@ -224,9 +224,8 @@ def topic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tfidf_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """TF-IDF weights of organic posts over the 500 most frequent kept terms."""
-    docs = topic_documents(spark, base_dir)
-    tf, vocab, _ = text.tfidf_vocabulary(docs, carry=("id_str",))
-    return text.tfidf_long(tf, vocab, carry=("id_str",)).select("id_str", "term", "weight")
+    docs = text.tokenised(spread(topic_documents(spark, base_dir)), carry=("id_str",))
+    return text.tfidf_long(docs, text.tfidf_vocabulary(docs), carry=("id_str",)).select("id_str", "term", "weight")
 
 
 def stand_in_topic(id_col: str = "id_str") -> F.Column:
@@ -245,9 +244,8 @@ def topic_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_terms(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The ten heaviest centroid terms per topic, under the id-modulo-4 topics."""
-    docs = topic_documents(spark, base_dir).withColumn("topic", stand_in_topic())
-    tf, vocab, _ = text.tfidf_vocabulary(docs, carry=("topic",))
-    weights = text.tfidf_long(tf, vocab, carry=("topic",))
+    docs = text.tokenised(spread(topic_documents(spark, base_dir)).withColumn("topic", stand_in_topic()), carry=("topic",))
+    weights = text.tfidf_long(docs, text.tfidf_vocabulary(docs), carry=("topic",))
     sizes = docs.groupBy("topic").agg(F.count(F.lit(1)).alias("docs"))
     sums = weights.groupBy("topic", "term").agg(F.sum("weight").alias("w"))
     centroid = sums.join(sizes, "topic").select("topic", "term", (F.col("w") / F.col("docs")).alias("weight"))
@@ -260,8 +258,8 @@ def posts_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_parquet(scored_posts(spark, base_dir), new_work_path(spark, "posts"))
 
 
-def fitted_topics(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Organic posts with the topic k-means gives their TF-IDF vectors, and the topics' centroids.
+def fitted_topics(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 42, carry=("id_str",)) -> tuple[DataFrame, DataFrame]:
+    """Organic posts (the columns in ``carry``) with the topic k-means gives their TF-IDF vectors, and the topics' centroids.
 
     The vocabulary (at most 500 terms with their IDF) is the only thing taken to
     the driver; vectors are built in the JVM by a fixed-vocabulary
@@ -273,8 +271,8 @@ def fitted_topics(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 42
     if not 2 <= k <= 8:
         raise ValueError("k must be between 2 and 8")
     posts = tables.with_row_key(_posts(spark, base_dir)).where(is_organic())
-    docs = posts.select(F.col(tables.ROW_KEY_COL).alias("doc_key"), "id_str", "clean_text")
-    return fit_topics(docs, k, seed)
+    docs = posts.withColumnRenamed(tables.ROW_KEY_COL, "doc_key").withColumn("engagement_score", engagement_score())
+    return fit_topics(spread(docs.select("doc_key", "clean_text", *carry)), k, seed, carry=carry)
 
 
 def topic_clusters(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 42) -> DataFrame:
@@ -288,3 +286,32 @@ def fitted_topic_terms(spark: SparkSession, base_dir: str, n: int = 10) -> DataF
     sizes = posts.where(F.col("topic").isNotNull()).groupBy("topic").agg(F.count(F.lit(1)).alias("posts"))
     ranked = top_k_per_group(centroids, ["topic"], [F.desc("weight"), F.asc("term")], n)
     return ranked.join(sizes, "topic").select("topic", "posts", "rank", "term", "weight")
+
+
+def _topic_label() -> F.Column:
+    return F.concat(F.lit("Topik "), (F.col("topic") + 1).cast("string"))
+
+
+def topic_report(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Size and ten heaviest terms of each topic found in organic conversation.
+
+    A centroid is the mean of its posts' TF-IDF vectors, so its weights are the mean
+    weights of the terms.  Each post's topic and the centroids stay as written tables.
+    """
+    posts, centroids = fitted_topics(spark, base_dir, k)
+    sizes = posts.where("topic is not null").groupBy("topic").agg(F.count(F.lit(1)).alias("posts"))
+    heaviest = top_k_per_group(centroids.where("weight > 0"), ["topic"], [F.desc("weight"), F.asc("term")], 10)
+    listed = heaviest.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "term", "weight"))).alias("top"))
+    listed = sizes.join(listed, "topic", "left").withColumn("top", F.coalesce("top", F.array().cast("array<struct<rank: int, term: string, weight: double>>")))
+    return listed.select("topic", _topic_label().alias("topic_label"), "posts", F.col("top.term").alias("terms"), F.col("top.weight").alias("weights"))
+
+
+def topic_trends(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Posts, negative share and mean engagement of each fitted topic, day by day."""
+    measures = ("date_only", "sentiment", "engagement_score")
+    posts, _ = fitted_topics(spark, base_dir, k, carry=measures)
+    negative = F.count_if(F.col("sentiment") == "Negatif")
+    return posts.where("topic is not null").groupBy("topic", "date_only").agg(
+        _topic_label().alias("topic_label"), F.count(F.lit(1)).alias("posts"),
+        (negative / F.count(F.lit(1)) * 100.0).alias("negative_pct"), F.avg("engagement_score").alias("avg_engagement"),
+    )

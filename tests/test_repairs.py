@@ -30,7 +30,7 @@ def test_topic_centroid_is_the_mean_of_its_posts(spark):
     subjects = ["driver late trip", "promo code discount", "crash login screen", "refund wallet bank"]
     texts = [s for s in subjects for _ in range(5)] + [None]
     docs = spark.createDataFrame([(i, str(i), t) for i, t in enumerate(texts)], "doc_key long, id_str string, clean_text string")
-    posts, centroids = fit_topics(docs, k=4)
+    posts, centroids = fit_topics(docs, k=4, carry=("id_str",))
     topics = {r["id_str"]: r["topic"] for r in posts.collect()}
     assert topics["20"] is None and len({topics[str(i)] for i in range(20)}) == 4
     rows = centroids.collect()
