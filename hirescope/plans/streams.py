@@ -48,3 +48,9 @@ def salary_scoring_stream(spark: SparkSession, base_dir: str, state_dir: str | N
     model = trained_salary_model(spark, base_dir)
     out, ckpt = _paths(spark, "salary_scoring_stream", state_dir)
     return sj.score_requests_stream(sj.table_stream(spark, base_dir, "salary_requests"), model, out, ckpt)
+
+
+def posts_stream_compaction(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Posts kept fit for reading as they arrive: each id once, small batches merged into few files."""
+    out, ckpt = _paths(spark, "posts_compacted", state_dir)
+    return sj.distinct_posts_stream(sj.table_stream(spark, base_dir, "social_posts"), out, ckpt)

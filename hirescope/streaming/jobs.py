@@ -6,10 +6,10 @@ resumes where it left off:
 * Appending jobs (posts ingest, request scoring) write through the file sink,
   whose commit log makes each micro-batch land exactly once.
 * Per-day and per-hour tables keep running aggregates in the state store and
-  emit changed rows each batch (update mode).  ``foreachBatch`` writes those
-  rows to ``<table>/batch_id=<n>``, overwriting on a replay, and the current
-  table is the newest row per key.  No watermark is set, so late rows still
-  update their day; the state holds one row per day or hour.
+  emit changed rows each batch (update mode).  ``foreachBatch`` appends those
+  rows to a table whose small files are merged now and then (``tables``), and
+  the current table is the newest row per key.  No watermark is set, so late rows
+  still update their day; the state holds one row per day or hour.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from ..functions.posts import engagement_score, is_organic, is_promo
 from ..operators import regression as reg
 from ..sources.tables import SCHEMAS
+from .tables import BatchTable, any_copy
+
+#: Batches between two merges of a table's files.
+MERGE_EVERY = 50
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1000) -> DataFrame:
@@ -55,24 +59,40 @@ def ingest_posts_stream(posts: DataFrame, out_path: str, checkpoint: str) -> Dat
     return posts.sparkSession.read.schema(scored.schema).parquet(out_path)
 
 
-def upsert_by_key(aggregated: DataFrame, keys: list[str], table_path: str, checkpoint: str) -> DataFrame:
-    """Keep a keyed aggregate table current as batches arrive; returns the current table."""
+def append_batches(stream: DataFrame, table: BatchTable, checkpoint: str, mode: str = "append",
+                   merge_every: int = MERGE_EVERY) -> None:
+    """Append every micro-batch to ``table`` and merge its files after each ``merge_every`` batches."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        table.append(batch, batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            table.merge()
+
+    table.create()
+    _run(stream.writeStream.outputMode(mode).foreachBatch(write_batch), checkpoint)
+
 
-    _run(aggregated.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
-    return current_table(aggregated.sparkSession, table_path, keys, [c for c in aggregated.columns if c not in keys],
-                         aggregated.schema)
+def upsert_by_key(aggregated: DataFrame, keys: list[str], table_path: str, checkpoint: str) -> DataFrame:
+    """Keep a keyed aggregate table current as batches arrive; returns the current table."""
+    table = BatchTable(aggregated.sparkSession, table_path, aggregated.schema, keys)
+    append_batches(aggregated, table, checkpoint, mode="update")
+    return table.read()
 
 
 def current_table(spark: SparkSession, table_path: str, keys: list[str], values: list[str], schema) -> DataFrame:
     """The newest row of each key across the written batches."""
-    from pyspark.sql import types as T
+    return BatchTable(spark, table_path, schema, keys).read().select(*keys, *values)
+
 
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    rows = spark.read.schema(full).parquet(table_path)
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def distinct_posts_stream(posts: DataFrame, table_path: str, checkpoint: str, merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Append arriving posts with their engagement score, each id once, and merge small files.
+
+    Returns the table so far, merged.
+    """
+    scored = posts.withColumn("engagement_score", engagement_score())
+    table = BatchTable(posts.sparkSession, table_path, scored.schema, ["id_str"], any_copy)
+    append_batches(scored, table, checkpoint, merge_every=merge_every)
+    table.merge()
+    return table.read()
 
 
 def daily_volume_stream(posts: DataFrame, table_path: str, checkpoint: str) -> DataFrame:

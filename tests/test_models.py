@@ -94,6 +94,23 @@ def test_tree_laws(spark, sf001):
     assert scored.loc[~has, "predicted_category"].isna().all()
 
 
+def test_leaves_may_be_smaller_than_half_a_split_node(spark):
+    from hirescope.operators.classification import CLASSES, FEATURES, fit_category_tree
+    from hirescope.operators.tree import tree_node_table
+
+    # Made-up rows along one feature: 22 and 38 of two classes, 200 of the third, then 21 and 24 of the first two.
+    groups = [(0, 22), (1, 38), (2, 200), (0, 21), (1, 24)]
+    rows = [(CLASSES[label], label, 0, 0, 0, at, 1.0) for at, (label, n) in enumerate(groups) for _ in range(n)]
+    train = spark.createDataFrame(rows, "category string, category_code int, " + ", ".join(f"{f} int" for f in FEATURES[:4]) + ", salary_num double")
+    even = spark.createDataFrame([(c, 1.0) for c in CLASSES], "category string, weight double")
+    tree = fit_category_tree(train, even)
+    table = tree_node_table(spark, tree.model, models.new_work_path(spark, "t"), FEATURES, CLASSES, 5).collect()
+    assert all(r["rows"] >= (20 if r["is_leaf"] else 50) for r in table) and 22 in {r["rows"] for r in table if r["is_leaf"]}
+    assert 45 in {r["rows"] for r in table if r["is_leaf"]} and sum(r["rows"] for r in table if r["is_leaf"]) == len(rows)
+    predicted = {tuple(r)[:2] for r in tree.predict(train).groupBy("total_skills", "predicted_category").count().collect()}
+    assert predicted == {(0, "Data"), (1, "Engineering"), (2, "Management"), (3, "Engineering"), (4, "Engineering")}
+
+
 def test_class_weights_balance(spark, sf001):
     w = models.class_weights(spark, sf001).toPandas()
     prod = w["train_rows"] * w["weight"]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirescope.sources.tables import SCHEMAS, social_posts
 from hirescope.streaming import jobs as sj
+from hirescope.streaming.tables import BatchTable, any_copy
 
 
 def land_in_chunks(posts, folder, parts):
@@ -47,3 +49,33 @@ def test_posts_ingest_stream_exactly_once(spark, sf0001, scratch):
     assert again.drop("engagement_score").exceptAll(posts).count() == 0
     assert posts.exceptAll(again.drop("engagement_score")).count() == 0
     assert again.groupBy().sum("favorite_count").first()[0] == posts.groupBy().sum("favorite_count").first()[0]
+
+
+def test_compacted_posts_survive_stops_and_stay_in_few_files(spark, sf0001, scratch, monkeypatch):
+    posts = social_posts(spark, sf0001)
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
+    run = lambda: sj.distinct_posts_stream(stream(), table, ckpt, merge_every=2)
+    stream = lambda: sj.stream_files(spark, landing + "/*/*", SCHEMAS["social_posts"], files_per_trigger=1)
+    land_in_chunks(posts, landing + "/a", 4)
+    # The process stops after a merge has been written, just before readers are switched to it.
+    switch = BatchTable._switch
+
+    def stop(self, version, *rest):
+        if version:
+            raise RuntimeError("stopped")
+        switch(self, version, *rest)
+
+    monkeypatch.setattr(BatchTable, "_switch", stop)
+    with pytest.raises(Exception):
+        run()
+    held = BatchTable(spark, table, posts.withColumn("engagement_score", F.lit(0.0)).schema, ["id_str"], any_copy)
+    seen = held.read().count()
+    assert seen > 0
+    monkeypatch.setattr(BatchTable, "_switch", switch)
+    run()
+    land_in_chunks(posts, landing + "/b", 3)
+    final = run()
+    assert final.drop("engagement_score").subtract(posts).count() == 0
+    assert final.count() == posts.select("id_str").distinct().count() > seen
+    files = len(final.inputFiles())
+    assert run().count() == final.count() and len(run().inputFiles()) <= files <= 10
