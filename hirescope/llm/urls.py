@@ -11,7 +11,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,12 +23,19 @@ class Rule(NamedTuple):
 
 
 class Junk(NamedTuple):
-    """What marks one category of junk sites, as words parted by spaces."""
+    """What marks one category of junk sites, as words parted by spaces.
 
-    #: Blocked anywhere in a host.
-    inside: str
-    #: Blocked in a host only as whole words between dots and hyphens, since longer words hold them too.
-    alone: str
+    A word counts only from the start of a host's part, after a dot or hyphen or at the
+    host's beginning, so ``cialis`` is not found in ``specialists``.
+    """
+
+    #: Enough alone, whatever follows.
+    names: str
+    #: Enough alone, but only as whole words.
+    words: str
+    #: Common words that say nothing alone, but do when one of the second kind follows one of the first, joined or with a hyphen.
+    firsts: str
+    seconds: str
     #: Blocked as last part of a host.
     endings: str
     #: Blocked as whole folder or file name of a path.
@@ -37,32 +44,42 @@ class Junk(NamedTuple):
 
 JUNK = {
     "betting": Junk(
-        "casino sportsbook bookmaker jackpot roulette blackjack baccarat gambling freespins slotmachine onlineslots pokies",
-        "bet bets betting poker slots bingo lotto wager togel",
+        "casino sportsbook bookmaker jackpot roulette blackjack gambling freespins slotmachine onlineslots pokies",
+        "bets betting poker slots bingo togel",
+        "free best online grand live lucky mega royal sport sports win",
+        "bet bets betting casino poker slots spins jackpot roulette bingo",
         "bet casino poker bingo",
         "casino online-casino betting sportsbook roulette free-spins",
     ),
     "pharmacy": Junk(
-        "viagra cialis levitra sildenafil tadalafil tramadol xanax phentermine onlinepharmacy online-pharmacy canadianpharmacy canadian-pharmacy",
-        "pill pills meds steroids rx",
+        "viagra cialis levitra sildenafil tadalafil onlinepharmacy online-pharmacy canadianpharmacy canadian-pharmacy",
+        "",
+        "buy cheap diet discount generic online order",
+        "pills meds viagra cialis levitra tramadol xanax steroids",
         "",
         "viagra cialis levitra buy-viagra buy-cialis online-pharmacy cheap-meds",
     ),
     "spam": Junk(
-        "linkfarm link-farm contentfarm content-farm buybacklinks buy-backlinks buyfollowers buy-followers paydayloan payday-loan replicawatch replica-watch getrichquick get-rich-quick",
-        "spam spammer backlinks warez keygen",
+        "linkfarm contentfarm paydayloan payday-loan getrichquick get-rich-quick",
+        "warez keygen backlinks",
+        "best buy cheap content free link replica seo spam",
+        "backlinks farm followers linkfarm likes network watches",
         "",
         "payday-loans buy-backlinks buy-followers replica-watches get-rich-quick keygen warez",
     ),
     "advertising and tracking": Junk(
-        "adserver ad-server adservice adclick doubleclick popunder popads clickbank clicktrack trackingpixel tracking-pixel",
-        "ad ads advert adverts banners popup popups tracker trackers tracking",
+        "adserver adserving adclick doubleclick popunder popads clicktrack trackingpixel tracking-pixel",
+        "",
+        "ad ads adv advert banner click popup",
+        "click clicks count counter pixel server serving track tracker tracking",
         "",
         "adserver adclick popunder tracking-pixel clicktrack",
     ),
     "adult": Junk(
-        "adult porn hentai camgirl sexcam sexchat escortservice escort-service",
-        "sex sexy xxx nude nudes nsfw milf escorts erotic",
+        "hentai camgirl sexcam sexchat xxx",
+        "porn milf nsfw",
+        "adult free live porn sex sexy",
+        "cams chat girls hub porn sex tube videos xxx",
         "adult porn sex sexy xxx",
         "porn xxx sex-cams hentai nsfw",
     ),
@@ -71,14 +88,22 @@ JUNK = {
 
 def junk_globs(junk: Junk) -> list[str]:
     """Globs over host and path that find a category's sites."""
+    starts = ("", "*.", "*-")
+    pairs = [f"{first}{join}{second}" for first in junk.firsts.split() for second in junk.seconds.split() for join in ("", "-")]
     return [
-        *(f"*{word}**" for word in junk.inside.split()),
-        *(f"{before}{word}{after}**" for word in junk.alone.split() for before in ("", "*.", "*-") for after in ".-"),
+        *(f"{start}{name}**" for name in junk.names.split() for start in starts),
+        *(f"{start}{word}{after}**" for word in junk.words.split() + pairs for start in starts for after in ".-"),
         *(f"*.{word}{after}" for word in junk.endings.split() for after in ("", "/**", ":**")),
         *(f"**/{word}{after}" for word in junk.folders.split() for after in ("", "/**", ".*")),
     ]
 
 
+def globs_in_file(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The globs of a text file, one a line; blank lines and those that begin with ``#`` are left out."""
+    lines = (row["value"].strip() for row in spark.read.text(path).collect())
+    return tuple(line for line in lines if line and not line.startswith("#"))
+
+
 #: Sites blocked where no rule fits: ``*`` stands for any run without a slash, ``**`` for any run, ``?`` for one character.
 BLOCKED_GLOBS = tuple(glob for junk in JUNK.values() for glob in junk_globs(junk))
 
@@ -136,7 +161,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], blocked: tuple[str, ...] = B
     A rule fits its host and all subdomains where the path begins with the
     rule's; the longest wins.  Where none fits, ``rule`` is null and the URL is
     blocked if a glob of ``blocked`` matches host and path, in capital or small
-    letters, else allowed.
+    letters, else allowed.  ``globs_in_file`` reads a list of one's own.
     Null and malformed URLs have empty parts and are allowed.  Columns of these
     names in ``pages`` are replaced.
     """

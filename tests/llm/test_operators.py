@@ -131,10 +131,10 @@ def test_targets_stop_at_twice_a_source():
     ("category", "junk"),
     [
         # Made-up sites.
-        ("betting", ["lucky-poker.test/", "bingo.hall.test", "grandroulette.test/a", "big.bet/x", "news.test/Online-Casino/1"]),
-        ("pharmacy", ["buyviagra4u.test/", "diet-pills.test", "shop.test/cheap-meds/now"]),
-        ("spam", ["best-linkfarm.test/", "free.warez.test/", "blog.test/payday-loans.html"]),
-        ("advertising and tracking", ["ads.shop.test/", "eu-tracker.test/p", "cdn.test/adserver/7"]),
+        ("betting", ["lucky-poker.test/", "bingo.hall.test", "grandroulette.test/a", "casino-hall.test", "big.bet/x", "news.test/Online-Casino/1"]),
+        ("pharmacy", ["viagra4u.test/", "buyviagra.test/", "diet-pills.test", "shop.test/cheap-meds/now"]),
+        ("spam", ["best-linkfarm.test/", "free.warez.test/", "seo-network.test", "blog.test/payday-loans.html"]),
+        ("advertising and tracking", ["ad-server.shop.test/", "eu-adtracker.test/p", "cdn.test/adserver/7"]),
         ("adult", ["my-xxx.test/", "site.porn", "site.sex:8080/", "pics.test/a/nsfw"]),
     ],
 )
