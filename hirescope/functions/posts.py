@@ -39,3 +39,10 @@ def short_text(c: Column | str, n: int = 100) -> Column:
     """The first ``n`` characters followed by '...', always appended."""
     col = F.col(c) if isinstance(c, str) else c
     return F.concat(F.substring(col, 1, n), F.lit("..."))
+
+
+def wall_micros(c: Column | str) -> Column:
+    """A time without zone as microseconds, so that differences are exact in any session zone."""
+    c = F.col(c) if isinstance(c, str) else c
+    seconds = F.datediff(c, F.lit("1970-01-01").cast("date")).cast("long") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1000000 + (F.date_part(F.lit("SECOND"), c) * 1000000).cast("long")

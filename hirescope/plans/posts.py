@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.posts import engagement_score, is_organic, is_promo, short_text
+from ..functions.posts import engagement_score, is_organic, is_promo, short_text, wall_micros
 from ..operators import profiling, text
+from ..operators.gaps import gaps_between
 from ..operators.io import write_parquet
+from ..operators.quantiles import group_quantiles
 from ..operators.skills import top_k_per_group
-from ..session import new_work_path, spread
+from ..session import cut_lineage, new_work_path, spread
 from ..sources import tables
 from ..sources.tables import ORDER_COL
 
@@ -161,6 +163,24 @@ def top_accounts(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
                       "username", "total_engagement")
 
 
+def account_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each account posts, how much of it is promotion, in how many hours of the day and at what intervals.
+
+    Rows that share an id are copies and count once.
+    """
+    posts = _posts(spark, base_dir).select("id_str", "username", "created_at", "is_promo").dropDuplicates(["id_str"])
+    posts = posts.where("username is not null").select("username", "is_promo", F.hour("created_at").alias("hour"), wall_micros("created_at").alias("at"))
+    posts = cut_lineage(posts, "account-posts")
+    totals = posts.groupBy("username").agg(
+        F.count(F.lit(1)).alias("posts"),
+        (F.avg(F.col("is_promo").cast("int")) * 100.0).alias("promo_pct"),
+        F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("hour")))).cast("int").alias("active_hours"),
+    )
+    medians = group_quantiles(gaps_between(posts, "username", "at"), ["username"], "gap", weight="n")
+    gap = (F.col("quantiles")[0] / 1e6).alias("median_gap_seconds")
+    return totals.join(medians.select("username", gap), "username", "left")
+
+
 def top_spammers(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Accounts with the most promotional posts."""
     posts = _posts(spark, base_dir).where(is_promo() & F.col("username").isNotNull())
