@@ -1,11 +1,11 @@
 """Tables that a stream appends to in many small batches, merged now and then.
 
-Arriving batches are appended to the current *segment*.  A merge reads all rows so
-far, keeps one per key and writes them to a new folder; then one line in a small
-list of versions names that folder and a fresh segment.  The line is a single file,
-so readers see either the state before or the state after it, and a stop at any
-moment before leaves the old state in force.  Nothing is deleted, so a read that
-has begun goes on.
+Arriving batches are appended to the table's current folder.  A merge reads all rows
+so far, keeps one per key and writes them to a new folder; then one line in a small
+list of versions names that folder, and later batches go there.  The line is a single
+file, so readers see either the state before or the state after it, and a stop at any
+moment before leaves the old state in force.  Nothing is deleted, so a read that has
+begun goes on.
 
 A batch that is written again after a restart repeats rows that are there already;
 since one row per key stays, that changes nothing.
@@ -50,15 +50,22 @@ class BatchTable:
     def __post_init__(self):
         self.stored = StructType([*self.schema.fields, StructField(BATCH, LongType())])
 
-    def _new_folder(self, rows: DataFrame | None = None) -> str:
+    def _start_version(self, version: int, rows: DataFrame, mode: str) -> None:
         folder = f"{self.path}/rows-{uuid.uuid4().hex}"
-        (self.spark.createDataFrame([], self.stored) if rows is None else rows).write.parquet(folder)
-        return folder
+        rows.write.parquet(folder)
+        self._switch(version, folder, mode)
 
-    def _switch(self, version: int, merged: str, segment: str, mode: str) -> None:
-        line = self.spark.createDataFrame([(version, merged, segment)], "version long, merged string, segment string")
+    def _switch(self, version: int, folder: str, mode: str) -> None:
+        line = self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder"))
         line.coalesce(1).write.mode(mode).parquet(f"{self.path}/versions")
 
+    def _version(self) -> tuple[int, str]:
+        lines = self.spark.read.schema("version long, folder string").parquet(f"{self.path}/versions")
+        return tuple(lines.orderBy(F.desc("version")).first())
+
+    def _rows(self, folder: str) -> DataFrame:
+        return self.keep(self.spark.read.schema(self.stored).parquet(folder), self.keys).select(*self.stored.names)
+
     def create(self) -> BatchTable:
         """Make the table where it does not exist yet."""
         try:
@@ -66,26 +73,18 @@ class BatchTable:
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-            self._switch(0, self._new_folder(), self._new_folder(), "ignore")
+            self._start_version(0, self.spark.createDataFrame([], self.stored).coalesce(1), "ignore")
         return self
 
-    def _version(self) -> tuple[int, str, str]:
-        lines = self.spark.read.schema("version long, merged string, segment string").parquet(f"{self.path}/versions")
-        return tuple(lines.orderBy(F.desc("version")).first())
-
-    def _rows(self, *folders: str) -> DataFrame:
-        return self.keep(self.spark.read.schema(self.stored).parquet(*folders), self.keys).select(*self.stored.names)
-
     def append(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(BATCH, F.lit(batch_id).cast("long")).select(*self.stored.names)
-        rows.write.mode("append").parquet(self._version()[2])
+        rows.write.mode("append").parquet(self._version()[1])
 
     def merge(self) -> None:
         """Put all rows into few files.  To be called between batches, by the stream's own process."""
-        version, *folders = self._version()
-        merged = self._new_folder(self._rows(*folders))
-        self._switch(version + 1, merged, self._new_folder(), "append")
+        version, folder = self._version()
+        self._start_version(version + 1, self._rows(folder), "append")
 
     def read(self) -> DataFrame:
         """The table as it stands: the last merge and what has arrived since."""
-        return self._rows(*self._version()[1:]).drop(BATCH)
+        return self._rows(self._version()[1]).drop(BATCH)
