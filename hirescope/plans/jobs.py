@@ -18,6 +18,7 @@ from ..functions.titles import experience_band, title_category as title_category
 from ..functions.titles import title_level, title_years
 from ..operators import cleaning, profiling, skills as skill_ops
 from ..operators.io import write_parquet
+from ..operators.matching import next_skills
 from ..operators.quantiles import group_quantiles
 from ..session import cut_lineage, input_version, new_work_path, spread
 from ..sources import tables
@@ -275,6 +276,12 @@ def skill_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     return each.select("request_id", "family.category", covered.alias("covered"), missing.alias("missing"))
 
 
+def next_skill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many India postings each candidate fully qualifies for, and the one skill that would open the most more."""
+    candidates = tables.category_requests(spark, base_dir)
+    return next_skills(candidates, tables.india_postings(spark, base_dir), "request_id", "skills_text", "skills")
+
+
 def top_skills_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most demanded skills within each India job family."""
     india = tables.india_postings(spark, base_dir)
