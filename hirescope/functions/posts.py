@@ -35,6 +35,13 @@ def tokens(c: Column | str) -> Column:
     return F.filter(F.split(F.lower(col), NON_WORD_PATTERN, -1), lambda w: F.length(w) >= 2)
 
 
+def clean_post_text(c: Column | str) -> Column:
+    """A post's words in lower case with single spaces between, without URLs, mentions and hashtags."""
+    col = F.col(c) if isinstance(c, str) else c
+    plain = F.regexp_replace(F.regexp_replace(col, r"https?://\S+", ""), r"[@#][\p{L}\p{N}_]*", "")
+    return F.trim(F.regexp_replace(F.lower(plain), NON_WORD_PATTERN, " "))
+
+
 def short_text(c: Column | str, n: int = 100) -> Column:
     """The first ``n`` characters followed by '...', always appended."""
     col = F.col(c) if isinstance(c, str) else c

@@ -17,7 +17,7 @@ from ..operators.io import CSV_OPTIONS, write_parquet
 from ..operators.sampling import seeded_sample
 from ..operators.skills import skill_counts_by, top_k_per_group
 from ..session import cut_lineage, new_work_path
-from .jobs import clustering_rows, jobs_table, once_per_feeds
+from .jobs import clustering_rows, jobs_table, once_per_feeds, top_skills
 
 KEY = ("source", "posting_id")
 
@@ -193,6 +193,24 @@ def fitted_experience_box(spark: SparkSession, base_dir: str) -> DataFrame:
     return cl.experience_box(named_jobs(spark, base_dir))
 
 
+def job_cluster_report(spark: SparkSession, base_dir: str, top_n: int = 15) -> DataFrame:
+    """Size, pay, spread of experience and demand for the top skills of each named cluster of the k = 4 fit.
+
+    ``skill_pct`` holds, for each of the ``top_n`` most demanded skills in order, the
+    share of the cluster's jobs that list it.
+    """
+    named = named_jobs(spark, base_dir)
+    skills = [r["skill"] for r in top_skills(spark, base_dir).where(F.col("rank") <= top_n).orderBy("rank").collect()]
+    pct = [F.avg(F.array_contains("skills_filtered", s).cast("double")) * 100.0 for s in skills]
+    demand = named.groupBy("cluster_label").agg(F.array(*pct).cast("array<double>").alias("skill_pct"))
+    box = cl.experience_box(named).drop("jobs")
+    box = box.select("cluster_label", *[F.col(c).alias(f"exp_{c}") for c in box.columns if c != "cluster_label"])
+    return cl.label_summary(named).join(box, "cluster_label").join(demand, "cluster_label").select(
+        "cluster_label", "career_order", "jobs", "pct", "mean_experience", "mean_salary",
+        "exp_q1", "exp_median", "exp_q3", "exp_lower_whisker", "exp_upper_whisker", "exp_outliers", "skill_pct",
+    )
+
+
 def job_clustering_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean, merge, encode, cluster (k = 4, ten starts), name and write the jobs.
 

@@ -84,13 +84,33 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, stored_order: bool = False) -> DataFrame:
+class Snapshot:
+    """The tables under a folder as their files were when first read.
+
+    It can stand in for the folder wherever reports take one.  Files that arrive
+    later are not seen, so several reports describe the same rows.
+    """
+
+    def __init__(self, base_dir: str):
+        self.base_dir = base_dir
+        self._read: dict[str, DataFrame] = {}
+
+    def table(self, spark: SparkSession, name: str) -> DataFrame:
+        if name not in self._read:
+            self._read[name] = read_table(spark, self.base_dir, name)
+        return self._read[name]
+
+
+def read_table(spark: SparkSession, base_dir: str | Snapshot, name: str, stored_order: bool = False) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` with its explicit schema.
 
     With ``stored_order`` the frame also carries ``_stored_order``, a struct of
     file path and row index that sorts rows in the order they were stored.
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    if isinstance(base_dir, Snapshot):
+        df = base_dir.table(spark, name)
+    else:
+        df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
     if stored_order:
         df = with_stored_order(df)
     return df
