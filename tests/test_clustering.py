@@ -89,3 +89,18 @@ def test_cluster_names_follow_career_rule(spark):
     got2 = {r["cluster"]: r["cluster_label"] for r in cl.name_clusters(means2).collect()}
     assert got2 == {0: "Entry-Level Analyst", 1: "Mid-Level Specialist", 2: "Mid-Level Specialist",
                     3: "Senior Leadership"}
+
+
+def test_all_starts_share_passes_and_stop_when_nothing_moves(spark, monkeypatch):
+    # Made-up points without clear clusters, in several partitions; sums of tenths are not exact.
+    rows = [([float(i * 37 % 101) / 10, float(i * 53 % 97) / 10],) for i in range(3000)]
+    points = cl.weighted_points(spark.createDataFrame(rows, "features array<double>").repartition(7))
+    passes, count = [], cl.cluster_sums
+    monkeypatch.setattr(cl, "cluster_sums", lambda blocks, fits: passes.append(len(fits)) or count(blocks, fits))
+    fits = cl.fit_kmeans_sweep(points, [2, 3], starts=3)
+    assert passes[0] == 6 and len(passes) < 200 and sorted(passes, reverse=True) == passes
+    x = np.array([r[0] for r in rows])
+    for k, fit in fits.items():
+        d = ((x[:, None, :] - fit.model.centers[None, :, :]) ** 2).sum(-1)
+        assert np.allclose([x[d.argmin(1) == c].mean(0) for c in range(k)], fit.model.centers)
+        assert abs(d.min(1).sum() - fit.inertia) < 1e-6 * fit.inertia
