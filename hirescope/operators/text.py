@@ -66,6 +66,17 @@ def terms(toks: Column) -> Column:
     return F.concat(toks, bigrams)
 
 
+def term_counts(toks: Column) -> Column:
+    """``term, tf`` of each different term of a text: runs of equal terms in sorted order."""
+    def runs(own):
+        starts = F.filter(F.transform(own, lambda t, i: F.when(F.coalesce(F.get(own, i - 1) != t, F.lit(True)), i)), lambda i: i.isNotNull())
+        counted = lambda at: F.transform(at, lambda s, j: F.struct(
+            F.get(own, s).alias("term"), (F.coalesce(F.get(at, j + 1), F.size(own)) - s).alias("tf")))
+        return F.transform(F.array(starts), counted)[0]
+
+    return F.transform(F.array(F.array_sort(terms(toks))), runs)[0]
+
+
 def tokenised(docs: DataFrame, text_col: str = "clean_text", carry=()) -> DataFrame:
     """``doc_key``, the columns in ``carry`` and ``toks``, written, so that texts are tokenised once."""
     return cut_lineage(docs.select("doc_key", *carry, tokens(text_col).alias("toks")), "tokens")
@@ -78,7 +89,9 @@ def frequent_terms(docs: DataFrame) -> tuple[int, list[str], int]:
     terms that occur once or twice are never shuffled.  Its counts are upper bounds;
     a term that it has lost occurs at most ``2 * 3.5 / SKETCH_ITEMS`` of all times.
     """
-    each = docs.select(F.posexplode_outer(terms(F.col("toks"))).alias("at", "term"))
+    # One task merges all sketches, so their number follows the cores and not the input.
+    few = docs.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism)
+    each = few.select(F.posexplode_outer(terms(F.col("toks"))).alias("at", "term"))
     first = F.count_if(F.coalesce(F.col("at"), F.lit(0)) == 0)
     found = each.agg(first.alias("docs"), F.count("term").alias("n"), F.expr(f"approx_top_k(term, {CANDIDATES}, {SKETCH_ITEMS})").alias("top")).first()
     top = [r for r in found["top"] or [] if r["item"] is not None]
@@ -123,11 +136,11 @@ def tfidf_vocabulary(docs: DataFrame, max_features: int = 500, min_df: int = 3,
 def tfidf_long(docs: DataFrame, vocab: DataFrame, carry=()) -> DataFrame:
     """L2-normalised TF-IDF weights of ``tokenised`` documents as a long table (doc_key, term, weight).
 
-    The vocabulary is capped, so broadcasting it is safe at any scale, and terms outside
-    it are dropped before anything is grouped.
+    The vocabulary is capped, so broadcasting it is safe at any scale.  Terms are counted
+    within their row, so that no task holds the terms of many documents.
     """
-    each = docs.select("doc_key", *carry, F.explode_outer(terms(F.col("toks"))).alias("term"))
-    tf = each.join(F.broadcast(vocab), "term").groupBy("doc_key", *carry, "term", "idf").agg(F.count(F.lit(1)).alias("tf"))
+    each = docs.select("doc_key", *carry, F.explode_outer(term_counts(F.col("toks"))).alias("t")).select("doc_key", *carry, "t.*")
+    tf = each.join(F.broadcast(vocab), "term")
     weighted = tf.select("doc_key", *carry, "term", (F.col("tf") * F.col("idf")).alias("w"))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc_key")))
     return weighted.select("doc_key", *carry, "term", (F.col("w") / norm).alias("weight"))

@@ -43,3 +43,11 @@ def test_topic_trends_match_the_days(spark, sf001):
     assert (sums["posts"] == days["n"]).all()
     assert (sums["avg_engagement"] / sums["posts"]).to_numpy() == pytest.approx(days.loc[sums.index, "e"].to_numpy())
     assert (sums["negative_pct"] / 100).to_numpy() == pytest.approx(days.loc[sums.index, "bad"].to_numpy())
+
+
+def test_terms_are_counted_within_their_row(spark):
+    from hirescope.operators.text import term_counts
+
+    rows = spark.createDataFrame([(["a", "b", "a", "b"],), ([],)], "toks array<string>")
+    got = [{t["term"]: t["tf"] for t in r[0]} for r in rows.select(term_counts(rows["toks"])).collect()]
+    assert got == [{"a": 2, "b": 2, "a b": 2, "b a": 1}, {}]
