@@ -5,6 +5,7 @@ cuts the lineage of whatever produced it.  ``write_single_csv`` produces one
 UTF-8 CSV file with a header for download: the rows are written in parallel as
 ordered part files and then concatenated by a byte copy through the Hadoop
 file-system API (no row passes through Python or the driver's memory).
+``export_csv`` also keeps the part files, from which the rows are read back in parallel.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that keep text exact: quotes doubled inside quoted fields, no
@@ -28,6 +30,10 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "nullValue": "",
 }
+PART_OPTIONS = {**CSV_OPTIONS, "header": "false"}
+
+#: Most rows of one part file.  Fields may hold newlines, so a part is read by a single task.
+PART_ROWS = 100_000
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -62,13 +68,34 @@ def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) ->
     """Write ``df`` as one UTF-8 CSV file with a header at ``path``.
 
     Rows are range-partitioned on ``order_by`` (when given) and written in
-    parallel, one part per task, without headers; the parts are then joined in
-    order behind a header line.  Returns ``path``.
+    parallel without headers; the parts are then joined in order behind a
+    header line.  Returns ``path``.
     """
+    parts_dir = _write_joined(df, path, order_by)
+    # The part files were made by this call; once joined they are removed.
+    _, _, parts, fs = _hadoop_fs(df.sparkSession, parts_dir)
+    fs.delete(parts, True)
+    return path
+
+
+def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` like ``write_single_csv`` and return the file's rows in its order.
+
+    The file is its part files joined byte by byte.  They stay beside it, so that
+    many tasks read the rows back, where the file itself would take a single one.
+    """
+    parts_dir = _write_joined(df, path, order_by)
+    rows = df.sparkSession.read.schema(df.schema).options(**PART_OPTIONS).option("multiLine", "true").csv(parts_dir)
+    placed = rows.select("*", F.col("_metadata.file_name").alias("_part"), F.monotonically_increasing_id().alias("_row"))
+    return placed.orderBy("_part", "_row").drop("_part", "_row")
+
+
+def _write_joined(df: DataFrame, path: str, order_by: Sequence[str]) -> str:
+    """Write the part files, join them at ``path`` and return their folder."""
     spark = df.sparkSession
     parts_dir = path + ".parts"
     ordered = df.orderBy(*order_by) if order_by else df
-    ordered.write.options(**{**CSV_OPTIONS, "header": "false"}).csv(parts_dir)
+    ordered.write.options(**PART_OPTIONS).option("maxRecordsPerFile", PART_ROWS).csv(parts_dir)
 
     jvm, conf, out_path, fs = _hadoop_fs(spark, path)
     parts = sorted(
@@ -88,9 +115,7 @@ def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) ->
                 src.close()
     finally:
         out.close()
-    # The part files were made by this call; once joined they are removed.
-    fs.delete(jvm.org.apache.hadoop.fs.Path(parts_dir), True)
-    return path
+    return parts_dir
 
 
 def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None, order_by: Sequence[str] = ()) -> str:

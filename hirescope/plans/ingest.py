@@ -7,9 +7,8 @@ the written table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..operators.io import CSV_OPTIONS, write_single_csv
+from ..operators.io import export_csv
 from ..session import new_work_path
 from ..sources import feeds, tables
 from ..sources.tables import ORDER_COL
@@ -48,7 +47,4 @@ def posts_analysis_export(spark: SparkSession, base_dir: str) -> DataFrame:
     posts = tables.social_posts(spark, base_dir, stored_order=True).withColumn("engagement_score", engagement_score())
     cols = [c for c in posts.columns if c != ORDER_COL]
     path = new_work_path(spark, "posts_export") + ".csv"
-    write_single_csv(posts.orderBy(ORDER_COL).select(*cols), path)
-    schema = posts.select(*cols).schema
-    back = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
-    return back.withColumn("_row", F.monotonically_increasing_id()).orderBy("_row").drop("_row")
+    return export_csv(posts.orderBy(ORDER_COL).select(*cols), path)

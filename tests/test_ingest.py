@@ -78,6 +78,19 @@ def test_single_csv_round_trip(spark, sf0001, scratch):
     assert read_csv(spark, path, src.schema).count() == 5
 
 
+def test_exported_rows_are_read_back_by_many_tasks_in_file_order(spark, scratch, monkeypatch):
+    from hirescope.operators import io
+
+    monkeypatch.setattr(io, "PART_ROWS", 7)
+    # Made-up texts with newlines, quotes and commas; every third is missing.
+    rows = [(i, None if i % 3 == 0 else f'line {i},\n"quoted"\n') for i in range(100)]
+    src = spark.createDataFrame(rows, "n long, t string").repartition(3)
+    back = io.export_csv(src, f"{scratch}/export.csv", ["n"])
+    assert [tuple(r) for r in back.collect()] == rows
+    assert len(back.inputFiles()) >= 15
+    assert [tuple(r) for r in read_csv(spark, f"{scratch}/export.csv", src.schema).collect()] == rows
+
+
 def test_sketch_estimates_within_bounds(spark, sf001):
     items = jobs.skill_frequencies(spark, sf001).toPandas().set_index("skill")["occurrences"]
     n_items = int(items.sum())
