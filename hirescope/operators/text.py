@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,14 +102,39 @@ def frequent_terms(docs: DataFrame) -> tuple[int, list[str], int]:
     return found["docs"], [r["item"] for r in top], max(lost, cut_off)
 
 
-def term_stats(docs: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """``term, df, total``: documents and times that each term occurs, or each of the few in ``only``."""
-    in_order = F.array_sort(terms(F.col("toks")))
-    marked = F.transform(F.array(in_order), lambda own: F.transform(own, lambda t, i: F.struct(
-        t.alias("term"), (F.coalesce(F.get(own, i - 1) != t, F.lit(True))).cast("int").alias("first"))))[0]
-    each = docs.select(F.explode_outer(marked).alias("t")).where("t is not null").select("t.*")
-    each = each if only is None else each.join(F.broadcast(only), "term")
-    return each.groupBy("term").agg(F.sum("first").alias("df"), F.count(F.lit(1)).alias("total"))
+def term_stats(docs: DataFrame) -> DataFrame:
+    """``term, df, total``: documents and times that each term occurs."""
+    each = docs.select(F.explode_outer(term_counts(F.col("toks"))).alias("t")).where("t is not null")
+    return each.groupBy("t.term").agg(F.count(F.lit(1)).alias("df"), F.sum("t.tf").alias("total"))
+
+
+def listed_term_stats(docs: DataFrame, listed: list[str]) -> DataFrame:
+    """``term_stats`` of the few terms in ``listed``, of which only those that occur are returned."""
+    each = vector_entries(count_vectors(docs, listed, "tf"), "tf")
+    counts = each.groupBy("at").agg(F.count(F.lit(1)).alias("df"), F.sum("value").cast("long").alias("total"))
+    names = docs.sparkSession.createDataFrame(list(enumerate(listed)), "at int, term string")
+    return counts.join(F.broadcast(names), "at").select("term", "df", "total")
+
+
+def count_vectors(docs: DataFrame, listed: list[str], out_col: str) -> DataFrame:
+    """Add the counts of the ``listed`` terms in each document, as a sparse vector."""
+    with_terms = docs.where("toks is not null").withColumn("_terms", terms(F.col("toks")))
+    return CountVectorizerModel.from_vocabulary(listed, inputCol="_terms", outputCol=out_col).transform(with_terms).drop("_terms")
+
+
+def tfidf_vectors(docs: DataFrame, vocab_rows: list) -> DataFrame:
+    """Add ``tfidf`` to documents with text: term counts over the vocabulary, times IDF, L2-normalised."""
+    idf = Vectors.dense([float(r["idf"]) for r in vocab_rows])
+    counts = count_vectors(docs, [r["term"] for r in vocab_rows], "_tf")
+    scaled = ElementwiseProduct(scalingVec=idf, inputCol="_tf", outputCol="_w").transform(counts)
+    return Normalizer(p=2.0, inputCol="_w", outputCol="tfidf").transform(scaled).drop("_tf", "_w")
+
+
+def vector_entries(df: DataFrame, vector_col: str, carry=()) -> DataFrame:
+    """``at, value``: one row per stored entry of each sparse vector, with the columns in ``carry``."""
+    v = F.unwrap_udt(vector_col)
+    pairs = F.arrays_zip(v["indices"].alias("at"), v["values"].alias("value"))
+    return df.select(*carry, F.inline(pairs).alias("at", "value"))
 
 
 def tfidf_vocabulary(docs: DataFrame, max_features: int = 500, min_df: int = 3, max_df_ratio: float = 0.25) -> DataFrame:
@@ -125,8 +152,7 @@ def tfidf_vocabulary(docs: DataFrame, max_features: int = 500, min_df: int = 3,
         wanted = stats.where((F.col("df") >= min_df) & (F.col("df") <= max_df_ratio * n))
         return wanted.orderBy(F.desc("total"), F.asc("term")).limit(max_features).collect()
 
-    likely = spark.createDataFrame([(t,) for t in candidates], "term string")
-    rows = kept(term_stats(docs, likely))
+    rows = kept(listed_term_stats(docs, candidates)) if candidates else []
     if others and (len(rows) < max_features or rows[-1]["total"] <= others):
         rows = kept(term_stats(docs))
     idf = [(r["term"], r["df"], math.log((1 + n) / (1 + r["df"])) + 1) for r in sorted(rows, key=lambda r: (-r["df"], r["term"]))]
@@ -136,11 +162,12 @@ def tfidf_vocabulary(docs: DataFrame, max_features: int = 500, min_df: int = 3,
 def tfidf_long(docs: DataFrame, vocab: DataFrame, carry=()) -> DataFrame:
     """L2-normalised TF-IDF weights of ``tokenised`` documents as a long table (doc_key, term, weight).
 
-    The vocabulary is capped, so broadcasting it is safe at any scale.  Terms are counted
-    within their row, so that no task holds the terms of many documents.
+    Each document is weighted within its row, so no document's terms are brought
+    together again.  The vocabulary is capped and goes to every task.
     """
-    each = docs.select("doc_key", *carry, F.explode_outer(term_counts(F.col("toks"))).alias("t")).select("doc_key", *carry, "t.*")
-    tf = each.join(F.broadcast(vocab), "term")
-    weighted = tf.select("doc_key", *carry, "term", (F.col("tf") * F.col("idf")).alias("w"))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc_key")))
-    return weighted.select("doc_key", *carry, "term", (F.col("w") / norm).alias("weight"))
+    rows = vocab.collect()
+    if not rows:
+        return docs.select("doc_key", *carry, F.lit("").alias("term"), F.lit(0.0).alias("weight")).limit(0)
+    each = vector_entries(tfidf_vectors(docs, rows), "tfidf", ("doc_key", *carry))
+    term = F.get(F.array(*[F.lit(r["term"]) for r in rows]), F.col("at"))
+    return each.select("doc_key", *carry, term.alias("term"), F.col("value").alias("weight"))

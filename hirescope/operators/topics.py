@@ -3,22 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .text import terms, tfidf_vocabulary, tokenised
-
-
-def tfidf_vectors(docs: DataFrame, vocab_rows: list, terms_col: str = "terms") -> DataFrame:
-    """Add ``tfidf``: term counts over the vocabulary, times IDF, L2-normalised."""
-    names = [r["term"] for r in vocab_rows]
-    idf = Vectors.dense([float(r["idf"]) for r in vocab_rows])
-    counts = CountVectorizerModel.from_vocabulary(names, inputCol=terms_col, outputCol="_tf").transform(docs)
-    scaled = ElementwiseProduct(scalingVec=idf, inputCol="_tf", outputCol="_w").transform(counts)
-    return Normalizer(p=2.0, inputCol="_w", outputCol="tfidf").transform(scaled).drop("_tf", "_w")
+from .text import tfidf_vectors, tfidf_vocabulary, tokenised
 
 
 def fit_topics(docs: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 100, carry=()) -> tuple[DataFrame, DataFrame]:
@@ -31,8 +20,7 @@ def fit_topics(docs: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 100,
     toks = tokenised(docs, carry=carry)
     with_text = toks.where("toks is not null")
     vocab_rows = tfidf_vocabulary(with_text).collect()
-    vectors = with_text.select("doc_key", *carry, terms(F.col("toks")).alias("terms"))
-    vectors = cut_lineage(tfidf_vectors(vectors, vocab_rows).drop("terms"), "tfidf")
+    vectors = cut_lineage(tfidf_vectors(with_text, vocab_rows).drop("toks"), "tfidf")
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="tfidf", predictionCol="topic")
     model = km.fit(vectors)
     weights = [(t, r["term"], float(w)) for t, center in enumerate(model.clusterCenters()) for r, w in zip(vocab_rows, center)]

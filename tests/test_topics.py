@@ -51,3 +51,20 @@ def test_terms_are_counted_within_their_row(spark):
     rows = spark.createDataFrame([(["a", "b", "a", "b"],), ([],)], "toks array<string>")
     got = [{t["term"]: t["tf"] for t in r[0]} for r in rows.select(term_counts(rows["toks"])).collect()]
     assert got == [{"a": 2, "b": 2, "a b": 2, "b a": 1}, {}]
+
+
+def test_weights_are_found_within_each_row(spark):
+    from pyspark.sql import types as T
+
+    # Made-up documents; the last has no text and the one before no kept term.
+    rows = [(1, ["a", "b", "a"]), (2, ["b"]), (3, ["x"]), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_key long, toks array<string>").repartition(3)
+    vocab = spark.createDataFrame([("a", 1, 2.0), ("b", 2, 3.0), ("a b", 1, 1.0)], "term string, df long, idf double")
+    weights = text.tfidf_long(docs, vocab)
+    assert isinstance(weights.schema["weight"].dataType, T.DoubleType)
+    norm = (4.0**2 + 3.0**2 + 1.0) ** 0.5
+    got = {(r["doc_key"], r["term"]): r["weight"] for r in weights.collect()}
+    assert got == pytest.approx({(1, "a"): 4 / norm, (1, "b"): 3 / norm, (1, "a b"): 1 / norm, (2, "b"): 1.0})
+    assert text.tfidf_long(docs, vocab.limit(0)).count() == 0
+    # The rows are not dealt out again after the repartition of the input.
+    assert weights._jdf.queryExecution().optimizedPlan().toString().count("Window") == 0
