@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 from .text import tfidf_vectors, tfidf_vocabulary, tokenised
 
+#: Most vectors, about, of one partition while topics are fitted.
+FIT_ROWS = 100_000
+
+
+def dealt_for_fit(vectors: DataFrame) -> DataFrame:
+    """The vectors in enough partitions for a fit, which holds and rereads each partition whole."""
+    parts = vectors.count() // FIT_ROWS + 1
+    return vectors.repartition(parts, "doc_key") if parts > vectors.rdd.getNumPartitions() else vectors
+
 
 def fit_topics(docs: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 100, carry=()) -> tuple[DataFrame, DataFrame]:
     """``doc_key, topic`` of every document, with the columns in ``carry``; the topic is NULL where the text is.
@@ -22,7 +31,7 @@ def fit_topics(docs: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 100,
     vocab_rows = tfidf_vocabulary(with_text).collect()
     vectors = cut_lineage(tfidf_vectors(with_text, vocab_rows).drop("toks"), "tfidf")
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="tfidf", predictionCol="topic")
-    model = km.fit(vectors)
+    model = km.fit(dealt_for_fit(vectors))
     weights = [(t, r["term"], float(w)) for t, center in enumerate(model.clusterCenters()) for r, w in zip(vocab_rows, center)]
     centroids = cut_lineage(docs.sparkSession.createDataFrame(weights, "topic int, term string, weight double"), "topic-centroids")
     labelled = model.transform(vectors).select("doc_key", *carry, F.col("topic").cast("int").alias("topic"))

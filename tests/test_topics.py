@@ -66,5 +66,19 @@ def test_weights_are_found_within_each_row(spark):
     got = {(r["doc_key"], r["term"]): r["weight"] for r in weights.collect()}
     assert got == pytest.approx({(1, "a"): 4 / norm, (1, "b"): 3 / norm, (1, "a b"): 1 / norm, (2, "b"): 1.0})
     assert text.tfidf_long(docs, vocab.limit(0)).count() == 0
-    # The rows are not dealt out again after the repartition of the input.
-    assert weights._jdf.queryExecution().optimizedPlan().toString().count("Window") == 0
+    assert "Window" not in weights._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_topics_are_fitted_on_partitions_of_bounded_size(spark, monkeypatch):
+    from pyspark.ml.clustering import KMeans
+
+    from hirescope.operators import topics
+
+    monkeypatch.setattr(topics, "FIT_ROWS", 50)
+    seen, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, df: seen.append(df.rdd.glom().map(len).collect()) or fit(self, df))
+    # Made-up texts in one partition.
+    docs = spark.createDataFrame([(i, f"word{i % 8} other{i % 5}") for i in range(1000)], "doc_key long, clean_text string")
+    labelled, _ = topics.fit_topics(docs.coalesce(1), k=2)
+    assert labelled.where("topic is not null").count() == sum(seen[0]) == 1000
+    assert max(seen[0]) < 150
