@@ -104,3 +104,23 @@ def test_all_starts_share_passes_and_stop_when_nothing_moves(spark, monkeypatch)
         d = ((x[:, None, :] - fit.model.centers[None, :, :]) ** 2).sum(-1)
         assert np.allclose([x[d.argmin(1) == c].mean(0) for c in range(k)], fit.model.centers)
         assert abs(d.min(1).sum() - fit.inertia) < 1e-6 * fit.inertia
+
+
+def test_few_starts_are_seeded_at_a_time_from_decoded_vectors(spark, monkeypatch):
+    from pyspark.ml.clustering import KMeans
+
+    running, most, cached, fit = [], [], [], KMeans.fit
+
+    def watched(self, df):
+        running.append(1)
+        most.append(len(running))
+        level = df.storageLevel
+        cached.append(level.useMemory or level.useDisk)
+        try:
+            return fit(self, df)
+        finally:
+            running.pop()
+
+    monkeypatch.setattr(KMeans, "fit", watched)
+    cl.fit_kmeans(blobs(spark), k=3, starts=8)
+    assert len(most) == 8 and max(most) <= 3 and not any(cached)
