@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from hirescope.functions.skills import skills_count
 from hirescope.operators import cleaning
 from hirescope.plans import clusters
 from hirescope.sources import tables
@@ -32,3 +33,9 @@ def test_descriptions_are_parsed_once_for_written_jobs(spark, feeds):
     assert "regexp_extract" in plan(lazy) and "regexp_extract" not in plan(written)
     assert written.columns == lazy.columns == list(cleaning.JOB_COLUMNS)
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, lazy.collect()))
+
+
+def test_skills_are_counted_without_trimming_each(spark):
+    rows = spark.createDataFrame([("a, ,b",), (" ,\t",), ("x \u00a0,\u00a0, y",), ("",), (None,)], "skills string")
+    counts = rows.select(skills_count("skills").alias("n"))
+    assert [r["n"] for r in counts.collect()] == [2, 1, 2, 1, 1] and "regexp_replace" not in plan(counts)
