@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hirescope.functions.skills import skills_count
-from hirescope.operators import cleaning
+from hirescope.operators import cleaning, features as feat
 from hirescope.plans import clusters
 from hirescope.sources import tables
 
@@ -28,6 +28,16 @@ def plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_skill_lists_are_parsed_before_features_are_scaled(spark, feeds):
+    jobs = clusters.jobs_table(spark, feeds)
+    matrix = feat.job_feature_matrix(jobs)
+    assert "skills" in matrix.columns and "split(" not in plan(matrix)
+    again = feat.job_feature_matrix(jobs, encoder=feat.fit_job_features(jobs))
+    order = ["source", "posting_id"]
+    for a, b in zip(matrix.orderBy(order).collect(), again.orderBy(order).collect(), strict=True):
+        assert a["skills_filtered"] == b["skills_filtered"] and a["features"] == pytest.approx(b["features"])
+
+
 def test_descriptions_are_parsed_once_for_written_jobs(spark, feeds):
     lazy, written = (clusters.jobs_table(spark, feeds, written=w) for w in (False, True))
     assert "regexp_extract" in plan(lazy) and "regexp_extract" not in plan(written)
