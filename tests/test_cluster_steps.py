@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from hirescope.functions.skills import skills_count
@@ -38,6 +40,13 @@ def test_skill_lists_are_parsed_before_features_are_scaled(spark, feeds):
         assert a["skills_filtered"] == b["skills_filtered"] and a["features"] == pytest.approx(b["features"])
 
 
+def test_a_skill_list_is_parsed_once_where_it_is_filtered(spark):
+    rows = spark.createDataFrame([(" A ,b,a",), ("x",), (None,)], "skills string")
+    kept = rows.select(feat.filtered_skills("skills", ["a", "b"]).alias("own"))
+    assert [r["own"] for r in kept.collect()] == [["a", "b", "a"], ["other"], ["other"]]
+    assert len(re.findall(r"split\(", plan(kept))) == 1
+
+
 def test_descriptions_are_parsed_once_for_written_jobs(spark, feeds):
     lazy, written = (clusters.jobs_table(spark, feeds, written=w) for w in (False, True))
     assert "regexp_extract" in plan(lazy) and "regexp_extract" not in plan(written)
