@@ -7,7 +7,7 @@ import re
 import pytest
 
 from hirescope.functions.skills import skills_count
-from hirescope.operators import cleaning, features as feat
+from hirescope.operators import cleaning, features as feat, skills as skill_ops
 from hirescope.plans import clusters
 from hirescope.sources import tables
 
@@ -54,6 +54,19 @@ def test_descriptions_are_parsed_once_for_written_jobs(spark, feeds):
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, lazy.collect()))
 
 
+def counted(monkeypatch, module, name: str, calls: list) -> None:
+    real = getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *a, **k: calls.append(1) or real(*a, **k))
+
+
+def test_skills_are_ranked_once_for_the_fit_and_its_report(spark, feeds, monkeypatch):
+    ranked = []
+    counted(monkeypatch, skill_ops, "top_skills", ranked)
+    counted(monkeypatch, feat, "top_skills", ranked)
+    report = clusters.job_cluster_report(spark, feeds).collect()
+    assert len(ranked) == 1 and all(len(r["skill_pct"]) == 7 for r in report)
+
+
 def test_skills_are_counted_without_trimming_each(spark):
     rows = spark.createDataFrame([("a, ,b",), (" ,\t",), ("x \u00a0,\u00a0, y",), ("",), (None,)], "skills string")
     counts = rows.select(skills_count("skills").alias("n"))
