@@ -7,7 +7,7 @@ import re
 import pytest
 
 from hirescope.functions.skills import skills_count
-from hirescope.operators import cleaning, features as feat, skills as skill_ops
+from hirescope.operators import cleaning, clustering as cl, features as feat, skills as skill_ops
 from hirescope.plans import clusters
 from hirescope.sources import tables
 
@@ -67,6 +67,14 @@ def test_skills_are_ranked_once_for_the_fit_and_its_report(spark, feeds, monkeyp
     assert len(ranked) == 1 and all(len(r["skill_pct"]) == 7 for r in report)
 
 
+def test_skills_by_cluster_name_share_the_fit_of_the_other_profiles(spark, feeds, monkeypatch):
+    fits = []
+    counted(monkeypatch, cl, "fit_kmeans", fits)
+    summary = clusters.fitted_label_summary(spark, feeds).collect()
+    top = clusters.top_skills_by_cluster_label(spark, feeds).collect()
+    assert len(fits) == 1 and {r["cluster_label"] for r in top} == {r["cluster_label"] for r in summary}
+
+
 def test_skills_are_counted_without_trimming_each(spark):
     rows = spark.createDataFrame([("a, ,b",), (" ,\t",), ("x \u00a0,\u00a0, y",), ("",), (None,)], "skills string")
     counts = rows.select(skills_count("skills").alias("n"))
