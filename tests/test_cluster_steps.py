@@ -79,3 +79,11 @@ def test_skills_are_counted_without_trimming_each(spark):
     rows = spark.createDataFrame([("a, ,b",), (" ,\t",), ("x \u00a0,\u00a0, y",), ("",), (None,)], "skills string")
     counts = rows.select(skills_count("skills").alias("n"))
     assert [r["n"] for r in counts.collect()] == [2, 1, 2, 1, 1] and "regexp_replace" not in plan(counts)
+
+
+def test_a_run_measures_its_silhouette_on_the_written_sample(spark, feeds, monkeypatch):
+    rows, silhouette = [], cl.silhouette
+    monkeypatch.setattr(cl, "silhouette", lambda df, *a: rows.append(df.count()) or silhouette(df, *a))
+    monkeypatch.setattr(clusters, "SUMMARY_SAMPLE", 50)
+    assert clusters.job_clustering_run(spark, feeds).count() == clusters.clustering_rows(spark, feeds).count()
+    assert rows == [50]
