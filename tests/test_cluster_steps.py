@@ -75,6 +75,14 @@ def test_skills_by_cluster_name_share_the_fit_of_the_other_profiles(spark, feeds
     assert len(fits) == 1 and {r["cluster_label"] for r in top} == {r["cluster_label"] for r in summary}
 
 
+def test_only_sampled_jobs_are_assigned_for_the_run_summary(spark, feeds, monkeypatch):
+    rows, assign = [], cl.assign_clusters
+    monkeypatch.setattr(cl, "assign_clusters", lambda df, fit: rows.append(df.count()) or assign(df, fit))
+    monkeypatch.setattr(clusters, "SUMMARY_SAMPLE", 50)
+    summary = clusters.clustering_run_summary(spark, feeds).collect()
+    assert rows == [50] and sum(r["rows"] for r in summary) == clusters.clustering_rows(spark, feeds).count()
+
+
 def test_skills_are_counted_without_trimming_each(spark):
     rows = spark.createDataFrame([("a, ,b",), (" ,\t",), ("x \u00a0,\u00a0, y",), ("",), (None,)], "skills string")
     counts = rows.select(skills_count("skills").alias("n"))
